@@ -9,15 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlink.plans import reports
+from pitchlink.operators.dedupe import distinct_rows
+from pitchlink.operators.merge import KeyedTable
+from pitchlink.plans import analytics, audits, profiles, quality, reports
+from pitchlink.plans import summary as summary_plan
 from pitchlink.plans.football import FootballRun
+from pitchlink.plans.summary import SUMMARY_COLUMNS
+from pitchlink.streaming import jobs as stream_jobs
+from pitchlink.streaming.feeds import source_feed
 
 # Preparation.
 
 
 def prepare_roster(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prepared roster: every roster column, keys normalised, plus ``last_name``; stored."""
-    return FootballRun(spark, source_dir).roster
+    run = FootballRun(spark, source_dir)
+    return run.store.save(run.roster, "prepared_roster")
 
 
 def prepare_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -28,7 +35,8 @@ def prepare_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_games(spark: SparkSession, source_dir: str) -> DataFrame:
     """The game list with one row per ``id_odsp``; stored."""
-    return FootballRun(spark, source_dir).games
+    run = FootballRun(spark, source_dir)
+    return run.store.save(run.games, "games")
 
 
 # Linkage rounds.
@@ -36,30 +44,34 @@ def load_games(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def match_exact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Round 1: ``(player, id)`` where the player string is the prepared name of exactly one id."""
-    return FootballRun(spark, source_dir).cascade.rounds[1].select("player", "id")
+    return FootballRun(spark, source_dir).cascade.round(1).select("player", "id")
 
 
 def match_initial_club(spark: SparkSession, source_dir: str) -> DataFrame:
     """Round 2: initial key and team, blocks with exactly one free player."""
-    return FootballRun(spark, source_dir).cascade.rounds[2]
+    return FootballRun(spark, source_dir).cascade.round(2)
 
 
 def match_initial(spark: SparkSession, source_dir: str) -> DataFrame:
     """Round 3: initial key, blocks with one free player and one free id."""
-    return FootballRun(spark, source_dir).cascade.rounds[3]
+    return FootballRun(spark, source_dir).cascade.round(3)
 
 
 def match_surname(spark: SparkSession, source_dir: str) -> DataFrame:
     """Round 4: surname key, blocks with one free player and one free id."""
-    return FootballRun(spark, source_dir).cascade.rounds[4]
+    return FootballRun(spark, source_dir).cascade.round(4)
 
 
 def links_first_two_rounds(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FootballRun(spark, source_dir).cascade.through[2].select("player", "id")
+    """Links of rounds 1 and 2, the exclusions of round 3; stored."""
+    run = FootballRun(spark, source_dir)
+    return run.store.save(run.cascade.through(2).select("player", "id"), "links_first_two_rounds")
 
 
 def links_first_three_rounds(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FootballRun(spark, source_dir).cascade.through[3].select("player", "id")
+    """Links of rounds 1 to 3, the exclusions of round 4; stored."""
+    run = FootballRun(spark, source_dir)
+    return run.store.save(run.cascade.through(3).select("player", "id"), "links_first_three_rounds")
 
 
 def links_final(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,19 +81,26 @@ def links_final(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def link_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every link with its round: ``player, id, club, round, scoped``."""
-    return FootballRun(spark, source_dir).links
+    """Every link with its round: ``player, id, club, round, scoped``.
+
+    Each round's table and the links after rounds 1 to 3 are stored.
+    """
+    return FootballRun(spark, source_dir).cascade.run(store_unions=True)
 
 
 # Totals and summary.
 
 
 def summary_career(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FootballRun(spark, source_dir).career
+    """Goals, games and last date over all teams, for links of rounds 1, 3 and 4; stored."""
+    run = FootballRun(spark, source_dir)
+    return run.store.save(run.career, "summary_career")
 
 
 def summary_club(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FootballRun(spark, source_dir).club
+    """Goals, games and last date over the linked club only, for round-2 links; stored."""
+    run = FootballRun(spark, source_dir)
+    return run.store.save(run.club, "summary_club")
 
 
 def player_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -149,3 +168,227 @@ def unmatched_roster_count(spark: SparkSession, source_dir: str) -> DataFrame:
 def unmatched_roster(spark: SparkSession, source_dir: str) -> DataFrame:
     run = FootballRun(spark, source_dir)
     return reports.unmatched_roster(run.roster, run.summary)
+
+
+# Event-log and game analytics.
+
+
+def _counted_with_league(run: FootballRun) -> DataFrame:
+    return run.grain.join(run.games.select("id_odsp", "date", "season", "league"), "id_odsp")
+
+
+def game_score_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games with detailed events whose latest goal events disagree with the recorded score."""
+    run = FootballRun(spark, source_dir)
+    return analytics.game_score_reconciliation(run.raw_events, run.games)
+
+
+def top_scorers_by_league_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten leading event scorers of each league and season, ties at the cut included."""
+    return analytics.top_scorers_by_league_season(_counted_with_league(FootballRun(spark, source_dir)))
+
+
+def assist_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.assist_pairs(FootballRun(spark, source_dir).raw_events)
+
+
+def shot_conversion_by_player(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.shot_conversion_by_player(FootballRun(spark, source_dir).raw_events)
+
+
+def goal_minute_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.goal_minute_distribution(FootballRun(spark, source_dir).raw_events)
+
+
+def home_away_goals_by_league(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.home_away_goals_by_league(FootballRun(spark, source_dir).games)
+
+
+def event_mix_by_league(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = FootballRun(spark, source_dir)
+    return analytics.event_mix_by_league(run.raw_events, run.games, run.read("event_codes"))
+
+
+def club_season_goals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goals and games per prepared team and season, goals per game over team totals."""
+    return analytics.club_season_goals(FootballRun(spark, source_dir).counted)
+
+
+def orphan_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = FootballRun(spark, source_dir)
+    return analytics.orphan_events(run.raw_events, run.games)
+
+
+def late_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event rows that arrived two or more days after their game day."""
+    run = FootballRun(spark, source_dir)
+    return analytics.late_events(run.raw_events, run.games, days=2)
+
+
+# Questions answered from the summary.
+
+
+def rating_goal_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.rating_goal_correlation(FootballRun(spark, source_dir).summary)
+
+
+def goals_by_rating_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.goals_by_rating_band(FootballRun(spark, source_dir).summary, "finishing")
+
+
+def goals_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = FootballRun(spark, source_dir)
+    return profiles.goals_by_age(run.summary, run.raw_roster)
+
+
+def scoring_rate_by_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.scoring_rate_by_position(FootballRun(spark, source_dir).summary)
+
+
+def player_season_goals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goals and games per linked player, roster id and season."""
+    run = FootballRun(spark, source_dir)
+    return summary_plan.player_season_totals(run.counted, run.cascade.unscoped(), run.cascade.scoped())
+
+
+def goals_by_bodypart_and_foot(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = FootballRun(spark, source_dir)
+    return profiles.goals_by_bodypart_and_foot(
+        run.raw_events, run.cascade.unscoped(), run.raw_roster, run.read("event_codes")
+    )
+
+
+def club_mismatch_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links valid for every team whose player's events name another team than the roster club."""
+    run = FootballRun(spark, source_dir)
+    return profiles.club_mismatch_links(run.grain, run.cascade.unscoped())
+
+
+# Linkage audits.
+
+
+def candidate_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = FootballRun(spark, source_dir)
+    return audits.candidate_pairs(run.event_keys, run.roster_keys)
+
+
+def key_block_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = FootballRun(spark, source_dir)
+    return audits.key_block_sizes(run.event_keys, run.roster_keys)
+
+
+def link_round_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.link_round_counts(spark, FootballRun(spark, source_dir).links)
+
+
+def link_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.link_conflicts(FootballRun(spark, source_dir).links)
+
+
+def unmatched_reason_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = FootballRun(spark, source_dir)
+    candidates = audits.candidate_pairs(run.event_keys, run.roster_keys)
+    return audits.unmatched_reason_breakdown(run.unmatched, run.links, candidates)
+
+
+def goals_conservation(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = FootballRun(spark, source_dir)
+    return audits.goals_conservation(run.counted, run.summary, run.unmatched)
+
+
+def sampled_link_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """About one link in a hundred, drawn reproducibly, for manual review."""
+    return audits.sampled_links(FootballRun(spark, source_dir).links, fraction=0.01, seed=42)
+
+
+# Input checks, deduplication and merges.
+
+
+def _checked(run: FootballRun, name: str, clean: DataFrame, bad: DataFrame) -> DataFrame:
+    run.store.save(clean, f"clean_{name}")
+    return run.store.save(bad, f"quarantine_{name}")
+
+
+def validate_roster(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = FootballRun(spark, source_dir)
+    clean, bad = quality.validate_roster(run.raw_roster)
+    return _checked(run, "roster", clean, bad).select("id", "name", "club", "reason")
+
+
+def validate_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = FootballRun(spark, source_dir)
+    clean, bad = quality.validate_games(run.raw_games)
+    return _checked(run, "games", clean, bad).select("id_odsp", "date", "reason")
+
+
+def validate_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = FootballRun(spark, source_dir)
+    clean, bad = quality.validate_events(run.raw_events, run.read("event_codes"))
+    return _checked(run, "events", clean, bad).select("id_event", "id_odsp", "event_type", "is_goal", "reason")
+
+
+def dedupe_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One copy of each distinct event row; stored."""
+    run = FootballRun(spark, source_dir)
+    return run.store.save(distinct_rows(run.raw_events), "deduplicated_events")
+
+
+def upsert_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the delivered events into a stored table keyed by ``id_event``, latest arrival winning."""
+    run = FootballRun(spark, source_dir)
+    table = KeyedTable(run.store, "events", ["id_event"], bucket_on="id_odsp")
+    table.merge_latest(run.raw_events, "ingested_at")
+    return table.read().select(*run.raw_events.columns)
+
+
+# Streaming jobs over the event feed of ``source_dir``.
+
+
+def stream_event_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = FootballRun(spark, source_dir)
+    table = stream_jobs.ingest_distinct(source_feed(spark, source_dir), run.store)
+    return table.read().select(*run.raw_events.columns)
+
+
+def stream_event_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = FootballRun(spark, source_dir)
+    table = stream_jobs.upsert_latest(source_feed(spark, source_dir), run.store)
+    return table.read().select(*run.raw_events.columns)
+
+
+def stream_player_goal_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = FootballRun(spark, source_dir)
+    return stream_jobs.player_goal_totals(source_feed(spark, source_dir), run.store).read()
+
+
+def stream_live_game_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = FootballRun(spark, source_dir)
+    return stream_jobs.live_game_scores(source_feed(spark, source_dir), run.store).read()
+
+
+def stream_team_goals_by_game_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = FootballRun(spark, source_dir)
+    return stream_jobs.team_goals_by_game_date(source_feed(spark, source_dir), run.games, run.store).read()
+
+
+def stream_goals_by_arrival_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = FootballRun(spark, source_dir)
+    return stream_jobs.goals_by_arrival_hour(source_feed(spark, source_dir), run.store).read()
+
+
+def stream_incremental_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The player summary kept current from the event stream, with links fixed beforehand."""
+    run = FootballRun(spark, source_dir)
+    links = run.links
+    table = stream_jobs.incremental_summary(source_feed(spark, source_dir), run.games, run.roster, links, run.store)
+    return table.read().select(*SUMMARY_COLUMNS)
+
+
+def stream_unmatched_players(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = FootballRun(spark, source_dir)
+    return stream_jobs.unmatched_players(source_feed(spark, source_dir), run.links, run.store).read()
+
+
+def stream_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = FootballRun(spark, source_dir)
+    return stream_jobs.late_arrivals(source_feed(spark, source_dir), run.games, run.store, days=2)

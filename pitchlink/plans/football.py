@@ -65,8 +65,8 @@ class FootballRun:
     # Prepared inputs.
     @cached_property
     def roster(self) -> DataFrame:
-        """Prepared roster, stored."""
-        return self._stage("prepared_roster", lambda: prepare.prepare_roster(self.raw_roster))
+        """Prepared roster. Cheap to derive from the source, so it is not stored here."""
+        return prepare.prepare_roster(self.raw_roster)
 
     @cached_property
     def prepared_events(self) -> DataFrame:
@@ -75,8 +75,8 @@ class FootballRun:
 
     @cached_property
     def games(self) -> DataFrame:
-        """One row per game key, stored."""
-        return self._stage("games", lambda: prepare.unique_games(self.raw_games))
+        """One row per game key."""
+        return prepare.unique_games(self.raw_games)
 
     @cached_property
     def grain(self) -> DataFrame:
@@ -85,8 +85,8 @@ class FootballRun:
 
     @cached_property
     def event_keys(self) -> DataFrame:
-        """Distinct ``(player, event_team)`` with match keys, stored."""
-        return self._stage("event_keys", lambda: linkage.event_match_keys(self.grain))
+        """Distinct ``(player, event_team)`` with match keys, derived from the stored grain."""
+        return linkage.event_match_keys(self.grain)
 
     @cached_property
     def roster_keys(self) -> DataFrame:
@@ -95,7 +95,7 @@ class FootballRun:
     # Linkage.
     @cached_property
     def cascade(self) -> linkage.Cascade:
-        return linkage.link_cascade(self.event_keys, self.roster_keys, self.store, resume=self.resume)
+        return linkage.Cascade(self.event_keys, self.roster_keys, self.store, resume=self.resume)
 
     @property
     def links(self) -> DataFrame:
@@ -110,11 +110,13 @@ class FootballRun:
 
     @cached_property
     def career(self) -> DataFrame:
-        return self._stage("summary_career", lambda: summary.career_totals(self.counted, self.cascade.unscoped()))
+        """Totals over all teams for links valid for every team."""
+        return summary.career_totals(self.counted, self.cascade.unscoped())
 
     @cached_property
     def club(self) -> DataFrame:
-        return self._stage("summary_club", lambda: summary.club_totals(self.counted, self.cascade.scoped()))
+        """Totals over the linked club only, for club-bound links."""
+        return summary.club_totals(self.counted, self.cascade.scoped())
 
     @cached_property
     def summary(self) -> DataFrame:

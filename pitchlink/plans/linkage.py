@@ -24,7 +24,7 @@ club, and they are left out of the links that hold for every team.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,17 +98,58 @@ def _tag(links: DataFrame, rnd: Round) -> DataFrame:
     )
 
 
-@dataclass
 class Cascade:
-    """Stored outputs of one cascade run."""
+    """A cascade run whose rounds are computed on demand, in order, and stored.
 
-    rounds: dict[int, DataFrame] = field(default_factory=dict)
-    through: dict[int, DataFrame] = field(default_factory=dict)
+    Round ``n`` excludes every player and id linked by rounds before it. Each round's links are
+    stored as table ``{round.table}`` before the next round reads them, so each round's plan
+    reads only short stored inputs. Links so far are the union of the stored round tables.
+    With ``resume``, a round whose table an earlier, stopped run stored completely is read back
+    instead of recomputed; without it every round table is rebuilt.
+    """
+
+    def __init__(
+        self,
+        event_keys: DataFrame,
+        roster_keys: DataFrame,
+        store: TableStore,
+        rounds: Sequence[Round] = ROUNDS,
+        resume: bool = False,
+    ):
+        self.event_keys = event_keys
+        self.roster_keys = roster_keys
+        self.store = store
+        self.plan = {r.number: r for r in rounds}
+        self.order = [r.number for r in rounds]
+        self.resume = resume
+        self._done: dict[int, DataFrame] = {}
+
+    def round(self, number: int) -> DataFrame:
+        """Stored links ``(player, id, club)`` of round ``number``, computing earlier rounds first."""
+        for n in self.order[: self.order.index(number) + 1]:
+            if n in self._done:
+                continue
+            rnd = self.plan[n]
+            if self.resume and self.store.exists(rnd.table):
+                self._done[n] = self.store.load(rnd.table)
+            else:
+                earlier = self.through(self.order[self.order.index(n) - 1]) if n != self.order[0] else None
+                built = match_round(self.event_keys, self.roster_keys, rnd, earlier)
+                self._done[n] = self.store.save(built, rnd.table)
+        return self._done[number]
+
+    def through(self, number: int) -> DataFrame:
+        """Links of every round up to ``number``: ``player, id, club, round, scoped``."""
+        parts = [_tag(self.round(n), self.plan[n]) for n in self.order[: self.order.index(number) + 1]]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
     @property
     def links(self) -> DataFrame:
         """Every link: ``player, id, club, round, scoped``."""
-        return self.through[max(self.through)]
+        return self.through(self.order[-1])
 
     def unscoped(self) -> DataFrame:
         """Links valid for every team, ``(player, id, club)``: all rounds but the club-bound ones."""
@@ -118,33 +159,12 @@ class Cascade:
         """Club-bound links ``(player, id, club)``."""
         return self.links.where(F.col("scoped")).select(*LINK_COLUMNS)
 
-
-def link_cascade(
-    event_keys: DataFrame,
-    roster_keys: DataFrame,
-    store: TableStore,
-    rounds: Sequence[Round] = ROUNDS,
-    resume: bool = False,
-) -> Cascade:
-    """Run ``rounds`` once each, in order, each excluding everything linked before it.
-
-    After each round its links and the union of all links so far are stored, as
-    ``{round.table}`` and ``links_through_round_{n}``. With ``resume`` a round whose tables were
-    stored completely by an earlier, stopped run is read back instead of recomputed; without it
-    every table is rebuilt.
-    """
-    out = Cascade()
-    so_far: DataFrame | None = None
-    for rnd in rounds:
-        union_name = f"links_through_round_{rnd.number}"
-        if resume and store.exists(rnd.table) and store.exists(union_name):
-            links = store.load(rnd.table)
-            so_far = store.load(union_name)
-        else:
-            links = store.save(match_round(event_keys, roster_keys, rnd, so_far), rnd.table)
-            tagged = _tag(links, rnd)
-            union = tagged if so_far is None else so_far.unionByName(tagged)
-            so_far = store.save(union, union_name)
-        out.rounds[rnd.number] = links
-        out.through[rnd.number] = so_far
-    return out
+    def run(self, store_unions: bool = True) -> DataFrame:
+        """Run every round; with ``store_unions`` also store the links after each round but the last
+        as ``links_through_round_{n}``. Returns all links."""
+        for n in self.order[:-1]:
+            if store_unions:
+                name = f"links_through_round_{n}"
+                if not (self.resume and self.store.exists(name)):
+                    self.store.save(self.through(n), name)
+        return self.links
