@@ -23,6 +23,13 @@ prepared_events AS (
 unique_games AS (
     SELECT DISTINCT * FROM games
 ),
+event_keys AS (
+    SELECT DISTINCT player, name, last_name, event_team FROM prepared_events WHERE player IS NOT NULL
+),
+latest_events AS (
+    SELECT * FROM match_events
+    QUALIFY row_number() OVER (PARTITION BY id_event ORDER BY ingested_at DESC) = 1
+),
 event_players AS (
     SELECT DISTINCT player FROM prepared_events WHERE player IS NOT NULL
 ),
