@@ -8,10 +8,13 @@ folder, and returns a DataFrame over the stored tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchlink.operators.dedupe import distinct_rows
 from pitchlink.operators.merge import KeyedTable
-from pitchlink.plans import analytics, audits, profiles, quality, reports
+from pitchlink.operators.graph import bipartite_components, component_sizes
+from pitchlink.operators.sketches import approx_distinct_by, approx_median_by, top_by_sum
+from pitchlink.plans import analytics, audits, linkage, profiles, quality, reports, scoring
 from pitchlink.plans import summary as summary_plan
 from pitchlink.plans.football import FootballRun
 from pitchlink.plans.summary import SUMMARY_COLUMNS
@@ -392,3 +395,47 @@ def stream_unmatched_players(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     run = FootballRun(spark, source_dir)
     return stream_jobs.late_arrivals(source_feed(spark, source_dir), run.games, run.store, days=2)
+
+
+# Iterated matching, ambiguity clusters, approximate aggregates and models.
+
+
+def match_until_stable(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeat the initial and surname rounds until a pass adds no link."""
+    return linkage.match_until_stable(FootballRun(spark, source_dir).cascade)
+
+
+def ambiguity_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected clusters of players and ids that share match keys, with their sizes."""
+    run = FootballRun(spark, source_dir)
+    edges = run.store.save(audits.candidate_pairs(run.event_keys, run.roster_keys).select("player", "id"), "candidate_edges")
+    _, id_labels = bipartite_components(edges, "player", "id", run.store)
+    return component_sizes(edges, id_labels, "player", "id").select("min_id", "n_players", "n_ids", "n_edges")
+
+
+def approx_median_goals_by_height(spark: SparkSession, source_dir: str) -> DataFrame:
+    summary = FootballRun(spark, source_dir).summary.where(F.col("sum_goals") > 10)
+    return approx_median_by(summary, "height", "sum_goals", alias="median_goals").orderBy(F.asc_nulls_first("height"))
+
+
+def approx_distinct_players_by_team(spark: SparkSession, source_dir: str) -> DataFrame:
+    events = FootballRun(spark, source_dir).prepared_events.where(F.col("event_team").isNotNull())
+    return approx_distinct_by(events, "event_team", "player", rsd=0.01, alias="n_players")
+
+
+def approx_top_scorers(spark: SparkSession, source_dir: str) -> DataFrame:
+    events = FootballRun(spark, source_dir).raw_events.where(F.col("player").isNotNull())
+    return top_by_sum(events, "player", "is_goal", 100, alias="goals")
+
+
+def learned_link_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Match probability of every candidate or reviewed pair, from a model trained on the reviews."""
+    run = FootballRun(spark, source_dir)
+    candidates = audits.candidate_pairs(run.event_keys, run.roster_keys)
+    scores = scoring.learned_link_scores(run.read("link_labels"), candidates, run.event_keys, run.roster_keys)
+    return run.store.save(scores, "learned_link_scores")
+
+
+def goals_rating_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares coefficients of goals per game on the 34 ratings."""
+    return scoring.goals_rating_regression(spark, FootballRun(spark, source_dir).summary)

@@ -168,3 +168,47 @@ class Cascade:
                 if not (self.resume and self.store.exists(name)):
                     self.store.save(self.through(n), name)
         return self.links
+
+
+def match_until_stable(
+    cascade: Cascade,
+    rounds: Sequence[Round] = (INITIAL, SURNAME),
+    max_passes: int = 1000,
+) -> DataFrame:
+    """Repeat the one-to-one ``rounds`` until a pass adds no link.
+
+    Starts from the cascade's first two rounds. Each round of a pass excludes everything linked
+    so far, including earlier rounds of the same pass, and is stored before the next one runs.
+    Each pass costs one count to decide whether to go on; it ends because every pass but the
+    last links at least one more player. Returns ``player, id, club, pass, round``.
+    """
+    store = cascade.store
+    so_far = cascade.through(2)
+    added: list[DataFrame] = []
+    for number in range(1, max_passes + 1):
+        new_links = 0
+        for rnd in rounds:
+            found = match_round(cascade.event_keys, cascade.roster_keys, rnd, so_far)
+            found = store.save(
+                found.withColumns({"pass": F.lit(number), "round": F.lit(rnd.number)}),
+                f"stable_pass_{number}_round_{rnd.number}",
+            )
+            n = found.count()
+            new_links += n
+            if n:
+                added.append(found)
+                so_far = so_far.unionByName(_tag(found.select(*LINK_COLUMNS), rnd))
+        if new_links == 0:
+            break
+    if not added:
+        empty = store.save(
+            match_round(cascade.event_keys, cascade.roster_keys, rounds[0], so_far)
+            .where(F.lit(False))
+            .withColumns({"pass": F.lit(1), "round": F.lit(rounds[0].number)}),
+            "stable_empty",
+        )
+        return empty
+    out = added[0]
+    for part in added[1:]:
+        out = out.unionByName(part)
+    return out.select("player", "id", "club", "pass", "round")

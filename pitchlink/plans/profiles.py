@@ -13,40 +13,32 @@ from pitchlink.sources.schemas import RATINGS
 def rating_goal_correlation(summary: DataFrame, ratings: tuple[str, ...] = tuple(RATINGS)) -> DataFrame:
     """Per rating: rows with the rating, and its Pearson correlation with goals and with goals per game.
 
-    One pass computes every rating's moments together; a correlation is NULL with fewer than two
-    rows or no variance on either side.
+    The ratings are unpivoted to ``(rating, x)`` rows, so one grouped aggregation computes every
+    rating's moments; a correlation is NULL with fewer than two rows or no variance on either side.
     """
-    rate = ratio("sum_goals", "num_of_games")
-    goals = F.col("sum_goals").cast("double")
-    aggs = []
-    for r in ratings:
-        x = F.col(r).cast("double")
-        rate_r = F.when(x.isNotNull(), rate)
-        goals_r = F.when(x.isNotNull(), goals)
-        aggs += [
-            F.count(x).alias(f"{r}__n"),
-            F.corr(x, goals).alias(f"{r}__cg"),
-            F.corr(x, rate).alias(f"{r}__cr"),
-            F.var_pop(x).alias(f"{r}__vx"),
-            F.var_pop(goals_r).alias(f"{r}__vg"),
-            F.var_pop(rate_r).alias(f"{r}__vr"),
-        ]
-    wide = summary.agg(*aggs)
-
-    def guarded(r: str, c: str, v: str):
-        ok = (F.col(f"{r}__n") >= 2) & (F.col(f"{r}__vx") > 0) & (F.col(f"{r}__{v}") > 0)
-        return F.when(ok, F.col(f"{r}__{c}"))
-
-    rows = [
-        F.struct(
-            F.lit(r).alias("rating"),
-            F.col(f"{r}__n").alias("n"),
-            guarded(r, "cg", "vg").alias("corr_goals"),
-            guarded(r, "cr", "vr").alias("corr_rate"),
-        )
-        for r in ratings
-    ]
-    return wide.select(F.explode(F.array(*rows)).alias("row")).select("row.*")
+    pairs = F.array(*[F.struct(F.lit(r).alias("rating"), F.col(r).cast("double").alias("x")) for r in ratings])
+    long = summary.select(
+        F.col("sum_goals").cast("double").alias("g"),
+        ratio("sum_goals", "num_of_games").alias("rate"),
+        F.explode(pairs).alias("p"),
+    ).select("p.rating", "p.x", "g", "rate")
+    long = long.where(F.col("x").isNotNull())
+    stats = long.groupBy("rating").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.corr("x", "g").alias("cg"),
+        F.corr("x", "rate").alias("cr"),
+        F.var_pop("x").alias("vx"),
+        F.var_pop("g").alias("vg"),
+        F.var_pop("rate").alias("vr"),
+    )
+    names = summary.sparkSession.createDataFrame([(r,) for r in ratings], "rating string")
+    ok = F.col("n") >= 2
+    return names.join(stats, "rating", "left").select(
+        "rating",
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+        F.when(ok & (F.col("vx") > 0) & (F.col("vg") > 0), F.col("cg")).alias("corr_goals"),
+        F.when(ok & (F.col("vx") > 0) & (F.col("vr") > 0), F.col("cr")).alias("corr_rate"),
+    )
 
 
 def goals_by_rating_band(summary: DataFrame, rating: str = "finishing", width: int = 10) -> DataFrame:
