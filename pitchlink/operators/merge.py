@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +47,13 @@ class KeyedTable:
         return df.withColumn(BUCKET, F.pmod(F.xxhash64(self.bucket_on), F.lit(self.buckets)).cast("int"))
 
     def exists(self) -> bool:
-        return self.store.exists(self.name)
+        """True once a merge has written rows. Dynamic partition overwrites leave no commit marker
+        at the table root, so this looks for readable data files instead."""
+        try:
+            self.store.load(self.name).schema
+            return True
+        except AnalysisException:
+            return False
 
     def read(self) -> DataFrame:
         """The stored rows, without the bucket column."""
