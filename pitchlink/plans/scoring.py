@@ -93,15 +93,23 @@ def pair_features(pairs: DataFrame, event_keys: DataFrame, roster_keys: DataFram
 
 
 def learned_link_scores(
-    labels: DataFrame, candidates: DataFrame, event_keys: DataFrame, roster_keys: DataFrame
+    labels: DataFrame,
+    candidates: DataFrame,
+    event_keys: DataFrame,
+    roster_keys: DataFrame,
+    extra_pairs: DataFrame | None = None,
 ) -> DataFrame:
-    """Probability that the event player is the roster player, for every candidate or labelled pair.
+    """Probability that the event player is the roster player, for every candidate or labelled pair
+    (and every pair of ``extra_pairs``, if given).
 
     The model is a logistic regression on :data:`PAIR_FEATURES`, trained on the latest review of
     each labelled pair.
     """
     verdicts = latest_labels(labels)
-    pairs = candidates.select("player", "id").unionByName(verdicts.select("player", "id")).distinct()
+    pairs = candidates.select("player", "id").unionByName(verdicts.select("player", "id"))
+    if extra_pairs is not None:
+        pairs = pairs.unionByName(extra_pairs.select("player", "id"))
+    pairs = pairs.distinct()
     features = pair_features(pairs, event_keys, roster_keys)
     train = features.join(verdicts, ["player", "id"]).withColumn("is_match", F.col("is_match").cast("double"))
     scored = fit_and_score(train, features, PAIR_FEATURES, "is_match")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from pitchlink import jobs
@@ -12,10 +14,12 @@ from tests.compare import duck, rows_of_duck, rows_of_spark, same_bag
 ORDERED = {"median_goals_by_height", "goals_histogram", "top_positions", "player_lookup"}
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", available())
 def test_query_matches_reference_sql(spark, data_dir, scale, name):
     source = f"{data_dir}/{scale}"
+    if not os.path.isdir(source):
+        pytest.skip(f"no {scale} tables")
     got = rows_of_spark(getattr(jobs, name)(spark, source))
     want = rows_of_duck(duck(source), reference_sql(name))
     assert same_bag(got, want), (name, len(got), len(want))
