@@ -299,6 +299,12 @@ def goals_conservation(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.goals_conservation(run.counted, run.summary, run.unmatched)
 
 
+def link_coverage_by_league(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per league: named event players and goals, and the share of each the summary covers."""
+    run = FootballRun(spark, source_dir)
+    return audits.link_coverage_by_league(run.grain, run.games, run.summary)
+
+
 def sampled_link_review(spark: SparkSession, source_dir: str) -> DataFrame:
     """About one link in a hundred, drawn reproducibly, for manual review."""
     return audits.sampled_links(FootballRun(spark, source_dir).links, fraction=0.01, seed=42)

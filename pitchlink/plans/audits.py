@@ -149,6 +149,40 @@ def goals_conservation(counted: DataFrame, summary: DataFrame, unmatched: DataFr
     ).withColumn("gap", F.col("event_goals") - F.col("summary_goals") - F.col("unmatched_goals"))
 
 
+def link_coverage_by_league(grain: DataFrame, games: DataFrame, summary: DataFrame) -> DataFrame:
+    """How much of each league's event log the summary covers.
+
+    Per league: named event players with counted events, how many of them have a summary row,
+    their goals in that league, and the shares. A player counts as covered in every league once
+    any summary row names them, so the shares show where linking falls short, not what the
+    summary credits.
+    """
+    per_player = (
+        grain.where(F.col("player").isNotNull())
+        .join(games.select("id_odsp", "league"), "id_odsp")
+        .groupBy("league", "player")
+        .agg(F.sum("goals").cast("bigint").alias("goals"))
+    )
+    covered = summary.select("player").distinct().withColumn("covered", F.lit(True))
+    marked = per_player.join(covered, "player", "left")
+    linked = F.col("covered").isNotNull()
+    totals = marked.groupBy("league").agg(
+        F.count(F.lit(1)).alias("event_players"),
+        F.count(F.when(linked, 1)).alias("linked_players"),
+        F.sum("goals").cast("bigint").alias("goals"),
+        F.coalesce(F.sum(F.when(linked, F.col("goals"))), F.lit(0)).cast("bigint").alias("linked_goals"),
+    )
+    return totals.select(
+        "league",
+        "event_players",
+        "linked_players",
+        (F.col("linked_players") / F.col("event_players")).alias("player_share"),
+        "goals",
+        "linked_goals",
+        F.try_divide(F.col("linked_goals"), F.col("goals")).alias("goal_share"),
+    )
+
+
 def sampled_links(links: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each link kept independently with probability ``fraction``.
 
