@@ -85,12 +85,15 @@ class FootballRun:
 
     @cached_property
     def event_keys(self) -> DataFrame:
-        """Distinct ``(player, event_team)`` with match keys, derived from the stored grain."""
-        return linkage.event_match_keys(self.grain)
+        """Distinct ``(player, event_team)`` with match keys, derived from the grain and stored:
+        every round and the linkage audits read this narrow table instead of regrouping the grain."""
+        return self._stage("event_keys", lambda: linkage.event_match_keys(self.grain))
 
     @cached_property
     def roster_keys(self) -> DataFrame:
-        return linkage.roster_match_keys(self.roster)
+        """``id, name, last_name, club`` of the prepared roster, stored so the rounds read four
+        columns instead of normalising the roster again."""
+        return self._stage("roster_keys", lambda: linkage.roster_match_keys(self.roster))
 
     # Linkage.
     @cached_property
