@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from pitchlink.operators.dedupe import distinct_rows
 from pitchlink.operators.merge import KeyedTable
-from pitchlink.operators.graph import bipartite_components, component_sizes
 from pitchlink.operators.sketches import approx_distinct_by, approx_median_by, top_by_sum
 from pitchlink.plans import analytics, audits, linkage, profiles, quality, reports, scoring
 from pitchlink.plans import summary as summary_plan
@@ -414,9 +413,7 @@ def match_until_stable(spark: SparkSession, source_dir: str) -> DataFrame:
 def ambiguity_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Connected clusters of players and ids that share match keys, with their sizes."""
     run = FootballRun(spark, source_dir)
-    edges = run.store.save(audits.candidate_pairs(run.event_keys, run.roster_keys).select("player", "id"), "candidate_edges")
-    _, id_labels = bipartite_components(edges, "player", "id", run.store)
-    return component_sizes(edges, id_labels, "player", "id").select("min_id", "n_players", "n_ids", "n_edges")
+    return audits.ambiguity_components(run.event_keys, run.roster_keys, run.store)
 
 
 def approx_median_goals_by_height(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchlink.operators.graph import bipartite_components
+from pitchlink.sources.store import TableStore
+
 # Block kinds: (kind, event key columns, roster key columns).
 KEY_KINDS = (
     ("exact", ("player",), ("name",)),
@@ -84,6 +87,84 @@ def key_block_sizes(event_keys: DataFrame, roster_keys: DataFrame) -> DataFrame:
     )
 
 
+def ambiguity_components(event_keys: DataFrame, roster_keys: DataFrame, store: TableStore) -> DataFrame:
+    """Connected clusters of event players and roster ids that share a match key, with their sizes.
+
+    The clusters are those of the candidate-pair graph, found without forming the pairs: players
+    and ids are joined to the key blocks they belong to (at most three per player, two per id),
+    and labels propagate over that membership graph. A block with at least one player and one id
+    links all of them, so the clusters are the same. Exact and initial keys both compare with the
+    roster ``name``, so they share one block per name value.
+
+    ``n_edges`` counts distinct pairs as block products: pairs through a name block plus pairs
+    through a surname block, less pairs counted in both, which are the products of the
+    ``(name, surname)`` blocks. Work and memory grow with the number of players, ids and blocks,
+    not with the number of pairs.
+    """
+    sep = "\u0000"
+    players = event_keys.where(F.col("player").isNotNull()).select("player", "name", "last_name").distinct()
+    ids = roster_keys.select("id", "name", "last_name")
+
+    def block(kind: str, value) -> Column:
+        return F.concat(F.lit(kind + sep), value)
+
+    player_node = F.concat(F.lit("p" + sep), F.col("player"))
+    id_node = F.concat(F.lit("i" + sep), F.col("id").cast("string"))
+    player_in = (
+        players.select(player_node.alias("node"), block("n", F.col("player")).alias("block"))
+        .unionByName(players.select(player_node.alias("node"), block("n", F.col("name")).alias("block")))
+        .unionByName(players.select(player_node.alias("node"), block("l", F.col("last_name")).alias("block")))
+        .where(F.col("block").isNotNull())
+        .distinct()
+    )
+    id_in = (
+        ids.select(id_node.alias("node"), block("n", F.col("name")).alias("block"))
+        .unionByName(ids.select(id_node.alias("node"), block("l", F.col("last_name")).alias("block")))
+        .where(F.col("block").isNotNull())
+        .distinct()
+    )
+    blocks = store.save(
+        player_in.groupBy("block").agg(F.count(F.lit(1)).alias("n_p"))
+        .join(id_in.groupBy("block").agg(F.count(F.lit(1)).alias("n_i")), "block"),
+        "ambiguity_blocks",
+    )
+    members = player_in.unionByName(id_in).join(blocks.select("block"), "block", "left_semi")
+    node_labels, block_labels = bipartite_components(members, "node", "block", store)
+
+    is_id = F.col("node").startswith("i" + sep)
+    nodes = node_labels.groupBy("label").agg(
+        F.min(F.when(is_id, F.substring(F.col("node"), 3, 1 << 20).cast("bigint"))).alias("min_id"),
+        F.count(F.when(~is_id, 1)).alias("n_players"),
+        F.count(F.when(is_id, 1)).alias("n_ids"),
+    )
+    through_blocks = blocks.join(block_labels, "block").select(
+        "label", (F.col("n_p") * F.col("n_i")).alias("pairs")
+    )
+    player_pairs = (
+        players.where(F.col("last_name").isNotNull())
+        .select("player", F.col("player").alias("v"), F.col("last_name").alias("w"))
+        .unionByName(players.where(F.col("last_name").isNotNull()).select("player", F.col("name").alias("v"), F.col("last_name").alias("w")))
+        .distinct()
+        .groupBy("v", "w")
+        .agg(F.count(F.lit(1)).alias("n_p"))
+    )
+    id_pairs = (
+        ids.where(F.col("name").isNotNull() & F.col("last_name").isNotNull())
+        .groupBy(F.col("name").alias("v"), F.col("last_name").alias("w"))
+        .agg(F.count(F.lit(1)).alias("n_i"))
+    )
+    counted_twice = (
+        player_pairs.join(id_pairs, ["v", "w"])
+        .select(block("n", F.col("v")).alias("block"), (-F.col("n_p") * F.col("n_i")).alias("pairs"))
+        .join(block_labels, "block")
+        .select("label", "pairs")
+    )
+    edges = through_blocks.unionByName(counted_twice).groupBy("label").agg(
+        F.sum("pairs").cast("bigint").alias("n_edges")
+    )
+    return nodes.join(edges, "label").select("min_id", "n_players", "n_ids", "n_edges")
+
+
 def link_round_counts(spark: SparkSession, links: DataFrame, rounds: tuple[int, ...] = (1, 2, 3, 4)) -> DataFrame:
     """Links, distinct players and distinct ids per round; a round without links shows zeros."""
     counts = links.groupBy("round").agg(

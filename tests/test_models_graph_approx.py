@@ -66,6 +66,52 @@ def test_components_match_union_find(spark, run01):
     assert got == want
 
 
+def _union_find_components(pairs):
+    parent: dict = {}
+
+    def find(a):
+        while parent.setdefault(a, a) != a:
+            parent[a] = parent[parent[a]]
+            a = parent[a]
+        return a
+
+    for p, i in pairs:
+        parent[find(("p", p))] = find(("i", i))
+    groups: dict = {}
+    for p, i in pairs:
+        groups.setdefault(find(("i", i)), []).append((p, i))
+    return {(min(i for _, i in g), len({p for p, _ in g}), len({i for _, i in g}), len(g)) for g in groups.values()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ambiguity_components_without_pairs_match_pair_graph(spark, data_dir, scale):
+    run = FootballRun(spark, f"{data_dir}/{scale}")
+    got = [tuple(r) for r in audits.ambiguity_components(run.event_keys, run.roster_keys, run.store).collect()]
+    pairs = {(r["player"], r["id"]) for r in audits.candidate_pairs(run.event_keys, run.roster_keys).collect()}
+    assert len(got) == len(set(got)) and set(got) == _union_find_components(pairs)
+
+
+def test_ambiguity_components_on_overlapping_keys(spark):
+    # Made-up names for the test: single-word names (exact and initial keys coincide), one pair
+    # sharing all three keys, a hyphenated player, an empty surname and NULL roster keys.
+    events = spark.createDataFrame(
+        [("rafa", "x"), ("rafa", "y"), ("j. silva", "x"), ("jon silva", "z"), ("ana silva", "z"),
+         ("eik-sig", "x"), ("ab ", "x"), ("lone", "q")],
+        "player string, event_team string",
+    )
+    keys = linkage.event_match_keys(events)
+    roster = spark.createDataFrame(
+        [(1, "rafa", "rafa", "x"), (2, "j. silva", "silva", "x"), (3, "a. silva", "silva", None),
+         (4, "m. silva", "silva", "z"), (5, None, None, None), (6, "a. ", "", "x"), (7, "other", "other", "q")],
+        "id bigint, name string, last_name string, club string",
+    )
+    store = TableStore.for_run(spark)
+    got = {tuple(r) for r in audits.ambiguity_components(keys, roster, store).collect()}
+    pairs = {(r["player"], r["id"]) for r in audits.candidate_pairs(keys, roster).collect()}
+    assert got == _union_find_components(pairs)
+    assert (1, 1, 1, 1) in got
+
+
 def test_until_stable_first_pass_equals_rounds_three_and_four(spark, run01):
     out = linkage.match_until_stable(run01.cascade)
     first = {(r["player"], r["id"]) for r in out.where(F.col("pass") == 1).collect()}
