@@ -71,7 +71,10 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return self.load(name)
+        # An unpartitioned table reads back with the schema it was written with, which saves
+        # opening a file footer to infer it; partition columns come back last, so those tables
+        # are inferred.
+        return self.load(name, None if partition_by else df.schema)
 
     def load(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read
