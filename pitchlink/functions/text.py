@@ -104,7 +104,7 @@ def initial_key(c: ColumnOrName) -> Column:
 
 def roster_name_key(c: ColumnOrName) -> Column:
     """Roster display name to its match key: strip noise, fold accents, lower-case."""
-    return F.lower(fold_accents(strip_name_noise(c)))
+    return normalize(c, strip_name_noise, fold_accents, F.lower)
 
 
 def roster_surname_key(name_key: ColumnOrName) -> Column:

@@ -17,6 +17,8 @@ from pitchlink.plans import analytics, audits, linkage, profiles, quality, repor
 from pitchlink.plans import summary as summary_plan
 from pitchlink.plans.football import FootballRun
 from pitchlink.plans.summary import SUMMARY_COLUMNS
+from pitchlink.sources.readers import register
+from pitchlink.sources.store import save_as_table
 from pitchlink.streaming import jobs as stream_jobs
 from pitchlink.streaming.feeds import source_feed
 
@@ -110,6 +112,48 @@ def player_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return FootballRun(spark, source_dir).summary
 
 
+def summary_from_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The player summary from delimited inputs: ``roster.csv``, ``games.csv`` and
+    ``match_events.csv`` under ``source_dir`` (single files or folders of parts), each with a
+    header row and the declared columns in order."""
+    return FootballRun(spark, source_dir, fmt="csv").summary
+
+
+# Duplicate roster ids in the summary, written as SQL over the registered views.
+DUPLICATE_IDS_SQL = """
+SELECT id, count(*) AS c
+FROM summary
+GROUP BY id
+HAVING count(*) > 1
+ORDER BY c DESC
+"""
+
+
+def summary_sql(spark: SparkSession, source_dir: str, statement: str = DUPLICATE_IDS_SQL) -> DataFrame:
+    """Answer a SQL ``statement`` over one run's tables, registered as session views ``summary``
+    (the player summary), ``roster`` (prepared roster), ``links`` (every link) and ``games``.
+
+    The default statement lists roster ids on more than one summary row.
+    """
+    run = FootballRun(spark, source_dir)
+    register(run.summary, "summary")
+    register(run.roster, "roster")
+    register(run.links, "links")
+    register(run.games, "games")
+    return spark.sql(statement)
+
+
+def summary_table(
+    spark: SparkSession, source_dir: str, table: str = "pitchlink_player_summary", mode: str = "overwrite"
+) -> DataFrame:
+    """Store the player summary as catalog table ``table`` and read it back by name.
+
+    ``overwrite`` drops and rebuilds the table, ``ignore`` keeps an existing one, ``error``
+    refuses to replace it.
+    """
+    return save_as_table(FootballRun(spark, source_dir).summary, table, mode)
+
+
 # Reports over the summary.
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from pitchlink import jobs
 from pitchlink.functions.text import fold_accents, normalize, strip_name_noise
 from pitchlink.sources import read_source, read_table, register, save_as_table
 from pitchlink.sources.schemas import SCHEMAS
@@ -77,3 +78,19 @@ def test_pandas_udf_as_a_normalisation_step(spark):
     df = spark.createDataFrame([("  Jo   Sørlie Jr ",), ("Ana  Ruiz",), (None,)], "name string")
     out = df.select(normalize("name", strip_name_noise, fold_accents, F.lower, collapse_spaces).alias("k"))
     assert [r["k"] for r in out.collect()] == ["jo sorlie", "ana ruiz", None]
+
+
+def _bag(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_sql_view_report_equals_dataframe_report(spark, data_dir):
+    src = f"{data_dir}/sf0.01"
+    assert _bag(jobs.summary_sql(spark, src)) == _bag(jobs.duplicate_ids(spark, src))
+
+
+def test_catalog_table_holds_the_summary(spark, data_dir):
+    src = f"{data_dir}/sf0.001"
+    got = jobs.summary_table(spark, src)
+    assert _bag(got) == _bag(jobs.player_summary(spark, src))
+    assert _bag(spark.table("pitchlink_player_summary")) == _bag(got)
