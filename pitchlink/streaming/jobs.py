@@ -111,8 +111,7 @@ def live_game_scores(events: DataFrame, store: TableStore) -> KeyedTable:
     latest = KeyedTable(store, "latest_events", ["id_event"], bucket_on="id_odsp")
     scores = KeyedTable(store, "live_game_scores", ["id_odsp", "side"], bucket_on="id_odsp")
 
-    def apply(batch: DataFrame) -> None:
-        narrow = batch.select("id_event", "id_odsp", "side", "is_goal", "ingested_at")
+    def apply(narrow: DataFrame) -> None:
         latest.merge_latest(narrow, "ingested_at")
         games = narrow.select("id_odsp").distinct()
         fresh = (
@@ -123,7 +122,8 @@ def live_game_scores(events: DataFrame, store: TableStore) -> KeyedTable:
         )
         scores.replace(fresh)
 
-    run_available(events.writeStream.foreachBatch(each_batch(apply)), StreamJob(store, "live_game_scores").checkpoint())
+    narrow = events.select("id_event", "id_odsp", "side", "is_goal", "ingested_at")
+    run_available(narrow.writeStream.foreachBatch(each_batch(apply)), StreamJob(store, "live_game_scores").checkpoint())
     return scores
 
 
