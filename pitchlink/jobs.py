@@ -345,7 +345,13 @@ def goals_conservation(spark: SparkSession, source_dir: str) -> DataFrame:
 def link_coverage_by_league(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per league: named event players and goals, and the share of each the summary covers."""
     run = FootballRun(spark, source_dir)
-    return audits.link_coverage_by_league(run.grain, run.games, run.summary)
+    return audits.link_coverage(run.grain, run.games, run.summary, ["league"])
+
+
+def link_coverage_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per league and season: named event players and goals, and the share of each the summary covers."""
+    run = FootballRun(spark, source_dir)
+    return audits.link_coverage(run.grain, run.games, run.summary, ["league", "season"])
 
 
 def sampled_link_review(spark: SparkSession, source_dir: str) -> DataFrame:

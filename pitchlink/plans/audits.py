@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -230,31 +232,34 @@ def goals_conservation(counted: DataFrame, summary: DataFrame, unmatched: DataFr
     ).withColumn("gap", F.col("event_goals") - F.col("summary_goals") - F.col("unmatched_goals"))
 
 
-def link_coverage_by_league(grain: DataFrame, games: DataFrame, summary: DataFrame) -> DataFrame:
-    """How much of each league's event log the summary covers.
+def link_coverage(
+    grain: DataFrame, games: DataFrame, summary: DataFrame, by: Sequence[str] = ("league",)
+) -> DataFrame:
+    """How much of the event log the summary covers, per group of game columns ``by``.
 
-    Per league: named event players with counted events, how many of them have a summary row,
-    their goals in that league, and the shares. A player counts as covered in every league once
+    Per group: named event players with counted events, how many of them have a summary row,
+    their goals in that group, and the shares. A player counts as covered in every group once
     any summary row names them, so the shares show where linking falls short, not what the
     summary credits.
     """
+    by = list(by)
     per_player = (
         grain.where(F.col("player").isNotNull())
-        .join(games.select("id_odsp", "league"), "id_odsp")
-        .groupBy("league", "player")
+        .join(games.select("id_odsp", *by), "id_odsp")
+        .groupBy(*by, "player")
         .agg(F.sum("goals").cast("bigint").alias("goals"))
     )
     covered = summary.select("player").distinct().withColumn("covered", F.lit(True))
     marked = per_player.join(covered, "player", "left")
     linked = F.col("covered").isNotNull()
-    totals = marked.groupBy("league").agg(
+    totals = marked.groupBy(*by).agg(
         F.count(F.lit(1)).alias("event_players"),
         F.count(F.when(linked, 1)).alias("linked_players"),
         F.sum("goals").cast("bigint").alias("goals"),
         F.coalesce(F.sum(F.when(linked, F.col("goals"))), F.lit(0)).cast("bigint").alias("linked_goals"),
     )
     return totals.select(
-        "league",
+        *by,
         "event_players",
         "linked_players",
         (F.col("linked_players") / F.col("event_players")).alias("player_share"),
