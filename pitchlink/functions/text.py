@@ -133,3 +133,19 @@ def ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
 
 
+
+
+# Money as the roster writes it: a euro sign, a decimal number, then M (millions), K (thousands)
+# or nothing.
+MONEY_PATTERN = r"^€([0-9]+(?:\.[0-9]+)?)([MK]?)$"
+
+
+def money_eur(c: ColumnOrName) -> Column:
+    """Money text such as ``€110.5M``, ``€500K`` or ``€0`` as whole euros (bigint); NULL for NULL
+    or any other text."""
+    text = _col(c)
+    number = F.regexp_extract(text, MONEY_PATTERN, 1)
+    unit = F.regexp_extract(text, MONEY_PATTERN, 2)
+    scale = F.when(unit == "M", F.lit(1_000_000)).when(unit == "K", F.lit(1_000)).otherwise(F.lit(1))
+    amount = F.round(number.try_cast("decimal(20,6)") * scale)
+    return F.when(text.rlike(MONEY_PATTERN), amount.cast("bigint"))

@@ -274,6 +274,12 @@ def late_events(spark: SparkSession, source_dir: str) -> DataFrame:
 # Questions answered from the summary.
 
 
+def roster_money_by_club(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per roster club: players, value and wage in euros, linked players, their goals and value per goal."""
+    run = FootballRun(spark, source_dir)
+    return profiles.roster_money_by_club(run.roster, run.summary)
+
+
 def rating_goal_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.rating_goal_correlation(FootballRun(spark, source_dir).summary)
 

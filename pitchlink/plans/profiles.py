@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlink.functions.text import ratio
+from pitchlink.functions.text import money_eur, ratio
 from pitchlink.plans.analytics import codes_for
 from pitchlink.sources.schemas import RATINGS
 
@@ -114,3 +114,25 @@ def club_mismatch_links(grain: DataFrame, unscoped: DataFrame) -> DataFrame:
         .where(F.col("roster_club").isNull() | (F.col("event_team") != F.col("roster_club")))
         .select("player", "id", "roster_club", "event_team", "n_events")
     )
+
+
+def roster_money_by_club(prepared_roster: DataFrame, summary: DataFrame) -> DataFrame:
+    """Per roster club: players, total value and wage in euros, linked players and their goals,
+    and euros of value per summary goal.
+
+    Money is parsed from its text form; unparseable amounts are left out of the sums. A NULL
+    club forms its own group. Goals are summed over every summary row of the club's ids.
+    """
+    goals = summary.groupBy("id").agg(F.sum("sum_goals").cast("bigint").alias("goals"))
+    roster = prepared_roster.select(
+        "id", "club", money_eur("value").alias("value_eur"), money_eur("wage").alias("wage_eur")
+    )
+    per_club = roster.join(goals, "id", "left").groupBy("club").agg(
+        F.count(F.lit(1)).alias("n_players"),
+        F.sum("value_eur").cast("bigint").alias("total_value_eur"),
+        F.sum("wage_eur").cast("bigint").alias("total_wage_eur"),
+        F.count("goals").alias("linked_players"),
+        F.coalesce(F.sum("goals"), F.lit(0)).cast("bigint").alias("summary_goals"),
+    )
+    return per_club.withColumn("value_per_goal", ratio("total_value_eur", "summary_goals"))
+

@@ -86,3 +86,24 @@ def test_normalize_composes_user_steps(spark, text):
     df = spark.createDataFrame([(text,)], "s string")
     out = df.select(normalize("s", strip_name_noise, F.lower).alias("o")).first()["o"]
     assert out == text.replace(" Jr", "").replace("-", "").lower()
+
+
+def test_money_text_to_whole_euros(spark):
+    from pitchlink.functions.text import money_eur
+
+    cases = [
+        ("€110.5M", 110_500_000),
+        ("€7.1M", 7_100_000),
+        ("€500K", 500_000),
+        ("€1.25K", 1_250),
+        ("€0", 0),
+        ("€950", 950),
+        ("110M", None),
+        ("€M", None),
+        ("€1.5B", None),
+        (" €1M", None),
+        (None, None),
+    ]
+    df = spark.createDataFrame([(t,) for t, _ in cases], "t string")
+    got = [r["e"] for r in df.select(money_eur("t").alias("e")).collect()]
+    assert got == [want for _, want in cases]
