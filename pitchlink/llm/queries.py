@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlink.llm import decontamination, secret_scan, url_rules
+from pitchlink.llm import decontamination, language_id, near_duplicates, secret_scan, toxicity, url_rules
 
 #: Hosts and paths that a crawl of the ``pages`` table allows or blocks before any other rule.
 SITE_RULES = (
@@ -19,11 +19,44 @@ SITE_RULES = (
     url_rules.host_rule("org/fr/", "allow"),
 )
 
+#: Documents with this score or more are predicted to be toxic.
+TOXIC_SCORE = 0.3
+
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def _in_fold(parts: int, fold: int) -> Column:
+    """Whether the document belongs to a fold by the checksum of its id; a null id counts as ""."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % parts == fold
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "lang").withColumn("held_out", _in_fold(4, 2))
+    model = language_id.fit_language_model(docs.where("not held_out"), "doc_id", "text", "lang")
+    told = docs.select("doc_id", "held_out", language_id.identify_language(docs, docs["text"], model).alias("told"))
+    return told.select("doc_id", "held_out", F.col("told.lang").alias("lang_pred"), "told.score")
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labelled ones."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text").withColumn("held_out", _in_fold(4, 2))
+    labels = _table(spark, source_dir, "labels").where(~_in_fold(4, 2))
+    model = toxicity.fit_toxicity_model(docs.where("not held_out"), labels, "doc_id", "text", "toxic")
+    scored = docs.select("doc_id", "held_out", toxicity.score_toxicity(docs, docs["text"], model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near duplicates of each document, named by its first document."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    grouped = near_duplicates.group_near_duplicates(spark, docs).select("row", "group", "doc.doc_id")
+    first = grouped.where("row = group").select("group", F.col("doc_id").alias("group_id"))
+    return grouped.join(first, "group").select("doc_id", "group_id", (F.col("row") == F.col("group")).alias("kept"))
+
+
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of each document occurs in benchmark items, and in which."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")

@@ -7,15 +7,19 @@ operator works once per distinct word and then with whole-array arithmetic. Call
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Characters of text that are split at a time. One longer text is still taken whole.
 SLICE_CHARS = 4_000_000
+#: Rows of word counts that a task holds before it adds them up.
+HELD_COUNTS = 1_000_000
 
 
 @dataclass
@@ -93,3 +97,60 @@ def ragged_take(values: np.ndarray, offsets: np.ndarray, picks: np.ndarray) -> t
     at = np.arange(ends[-1] if len(ends) else 0, dtype=np.int64)
     at += np.repeat(offsets[:-1][picks] - (ends - lengths), lengths)
     return values[at], ends
+
+
+def count_words(
+    texts: DataFrame, split: Callable[[pa.Array], Words], labels: Sequence[str] = (), once: bool = False
+) -> DataFrame:
+    """Occurrences ``n`` of each ``word`` in column ``text``, per value of the string ``labels``.
+
+    ``split`` turns null-free texts into words. With ``once``, a text counts a word one time at
+    most. Tasks add up their own counts first, so the shuffle carries one row per task, label and
+    distinct word, however frequent the word is.
+    """
+    keys = [*labels, "word"]
+
+    def partial(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+        for batch in batches:
+            start = 0
+            for part in slices(batch["text"]):
+                words = split(part)
+                owners, codes = words.owners, words.codes.astype(np.int64)
+                group, values = np.zeros(len(part), np.int64), []
+                for name in labels:
+                    label = batch[name].slice(start, len(part)).dictionary_encode()
+                    values.append((label.dictionary, len(label.dictionary)))
+                    group = group * max(1, len(label.dictionary)) + label.indices.fill_null(0).to_numpy()
+                start += len(part)
+                if once and len(codes):
+                    pairs = np.unique(owners * len(words.distinct) + codes)
+                    owners, codes = np.divmod(pairs, len(words.distinct))
+                found, n = np.unique(group[owners] * max(1, len(words.distinct)) + codes, return_counts=True)
+                group, codes = np.divmod(found, max(1, len(words.distinct)))
+                columns = {}
+                for name, (dictionary, size) in zip(reversed(labels), reversed(values)):
+                    group, at = np.divmod(group, max(1, size))
+                    columns[name] = dictionary.take(pa.array(at)).cast(pa.string())
+                columns["word"] = words.distinct.take(pa.array(codes)).cast(pa.string())
+                held.append(pa.table({name: columns[name] for name in keys} | {"n": pa.array(n, pa.int64())}))
+                if sum(t.num_rows for t in held) > HELD_COUNTS:
+                    held = [_added_up(held, keys)]
+                    if held[0].num_rows > HELD_COUNTS // 2:
+                        yield from held.pop().to_batches(max_chunksize=50_000)
+        if held:
+            yield from _added_up(held, keys).to_batches(max_chunksize=50_000)
+
+    schema = ", ".join(f"{name} string" for name in keys) + ", n long"
+    counted = texts.select(*labels, "text").mapInArrow(partial, schema)
+    return counted.groupBy(*keys).agg(F.sum("n").alias("n"))
+
+
+def _added_up(tables: list[pa.Table], keys: list[str]) -> pa.Table:
+    summed = pa.concat_tables(tables).group_by(keys).aggregate([("n", "sum")])
+    return summed.select([*keys, "n_sum"]).rename_columns([*keys, "n"])
+
+
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """``size`` rows at most, drawn by a hash of ``key``: the same rows on every run."""
+    return rows.orderBy(F.xxhash64(key), key).limit(size)
