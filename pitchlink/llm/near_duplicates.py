@@ -28,6 +28,7 @@ SIMILARITY = 0.8
 #: Sketches per text. Two texts that share half of their word runs miss all of them once in 300 times.
 SKETCHES = 20
 MIXER = np.uint64(0x9E3779B97F4A7C15)
+SEEDS = np.arange(1, SKETCHES + 1, dtype=np.uint64) * MIXER
 SKETCH_TYPE = pa.struct([("words", pa.int32()), ("fingerprint", pa.binary()), ("sketches", pa.list_(pa.int64()))])
 
 
@@ -62,7 +63,7 @@ def _runs(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return _mix(runs + occurrence), first
 
 
-def sketch_texts(texts: pa.Array, sketches: int = SKETCHES) -> pa.Array:
+def sketch_texts(texts: pa.Array) -> pa.Array:
     """Word count, fingerprint of the word sequence and order MinHash sketches of each text.
 
     Each sketch holds two runs. Texts with fewer than two have no sketches; only equal texts match them.
@@ -74,13 +75,13 @@ def sketch_texts(texts: pa.Array, sketches: int = SKETCHES) -> pa.Array:
         words, offsets = hashes[split.codes], split.offsets
         runs, first = _runs(words, offsets)
         full = np.flatnonzero(np.diff(first) >= 2)
-        found = np.zeros((len(full), sketches), np.int64)
+        found = np.zeros((len(full), SKETCHES), np.int64)
         places = np.uint64(max(24, int(len(runs)).bit_length()))
         at = np.arange(len(runs), dtype=np.uint64)
         spans = np.column_stack([first[full], first[full + 1]]).ravel()
         padded = np.full(len(runs) + 1, np.iinfo(np.uint64).max)  # so that the last span may end at the end
-        for k in range(sketches if len(full) else 0):
-            padded[:-1] = (_mix(runs + np.uint64(k + 1) * MIXER) >> places << places) | at
+        for k in range(SKETCHES if len(full) else 0):
+            padded[:-1] = (_mix(runs + SEEDS[k]) >> places << places) | at
             one = np.minimum.reduceat(padded, spans)[::2] & ((np.uint64(1) << places) - np.uint64(1))
             padded[one.astype(np.int64)] = np.iinfo(np.uint64).max
             two = np.minimum.reduceat(padded, spans)[::2] & ((np.uint64(1) << places) - np.uint64(1))
@@ -125,7 +126,6 @@ def similar(one: list[int], two: list[int], similarity: float = SIMILARITY) -> b
     return False
 
 
-@F.arrow_udf("boolean")
 def _aligned(one: pa.Array, two: pa.Array) -> pa.Array:
     out = []
     for a, b in zip(one, two):
@@ -147,9 +147,10 @@ def _candidates(unique: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    aligned = F.arrow_udf(_aligned, "boolean")
     one = texts.select("row", F.col("value").alias("one"))
     two = texts.select(F.col("row").alias("other"), F.col("value").alias("two"))
-    return pairs.join(one, "row").join(two, "other").where(_aligned("one", "two")).select("row", "other")
+    return pairs.join(one, "row").join(two, "other").where(aligned("one", "two")).select("row", "other")
 
 
 def group_near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text") -> DataFrame:
