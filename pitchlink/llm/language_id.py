@@ -139,6 +139,11 @@ def identify_language(docs: DataFrame, text: Column, model: LanguageModel | None
 
 
 def keep_identified(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """Drop the documents whose language cannot be told: null texts and texts without a letter."""
+    """Drop the documents whose language cannot be told: null texts and texts without a letter.
+
+    All columns stay. Where no row has a language to learn from, texts with a letter are kept.
+    """
     model = fit_language_model(docs, key, text, lang)
+    if model is None:
+        return docs.where(docs[text].rlike(r"\p{L}"))
     return docs.where(identify_language(docs, docs[text], model)["lang"] != UNDETERMINED)

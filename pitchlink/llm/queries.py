@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlink.llm import decontamination, language_id, near_duplicates, secret_scan, toxicity, url_rules
+from pitchlink.llm import (
+    corpus_scores,
+    decontamination,
+    language_id,
+    near_duplicates,
+    nearest_neighbours,
+    packing,
+    quality,
+    secret_scan,
+    toxicity,
+    url_rules,
+)
 
 #: Hosts and paths that a crawl of the ``pages`` table allows or blocks before any other rule.
 SITE_RULES = (
@@ -21,6 +32,8 @@ SITE_RULES = (
 
 #: Documents with this score or more are predicted to be toxic.
 TOXIC_SCORE = 0.3
+#: Documents with this score or more are kept for training.
+GOOD_SCORE = 0.5
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -32,6 +45,36 @@ def _in_fold(parts: int, fold: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % parts == fold
 
 
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log10 probability of each document, learned from nine tenths of them."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    scored = corpus_scores.score_corpus(spark, docs.withColumn("training", ~_in_fold(10, 0)), "training")
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), *scored.columns[2:])
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the pieces of each tokenized document lie in training sequences of 4096 tokens."""
+    pieces = packing.pack_documents(_table(spark, source_dir, "documents"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is good text, by its shape and by its source and language there."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "source", "lang")
+    labels = _table(spark, source_dir, "labels").where(~_in_fold(4, 2))
+    classifier = quality.fit_shape_classifier(docs, labels, "doc_id", "text", "quality")
+    scored = quality.score_quality(spark, docs, classifier, "doc_id", "text", "source", "lang")
+    return scored.select("doc_id", _in_fold(4, 2).alias("held_out"), "text_score", "site_score", "score", (F.col("score") >= GOOD_SCORE).alias("keep"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = _table(spark, source_dir, "embeddings")
+    return nearest_neighbours.nearest_vectors(vectors, "vec_id", "embedding", F.col("vec_id") % 20 == 0)
+
+
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of each document, learned from three quarters of the labelled ones."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text", "lang").withColumn("held_out", _in_fold(4, 2))
