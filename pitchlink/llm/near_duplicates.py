@@ -27,6 +27,8 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 #: Sketches per text. Two texts that share half of their word runs miss all of them once in 300 times.
 SKETCHES = 20
+#: Size of the bitmap that keeps texts without any candidate from being moved.
+FILTER_BITS = 1 << 24
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = np.arange(1, SKETCHES + 1, dtype=np.uint64) * MIXER
 SKETCH_TYPE = pa.struct([("words", pa.int32()), ("fingerprint", pa.binary()), ("sketches", pa.list_(pa.int64()))])
@@ -146,6 +148,24 @@ def _candidates(unique: DataFrame) -> DataFrame:
     return met.where("row != other").select(F.greatest("row", "other").alias("row"), F.least("row", "other").alias("other")).distinct()
 
 
+def _likely_in(rows: DataFrame, needed: DataFrame) -> DataFrame:
+    """Drop most of the rows that ``needed`` does not list, by a bitmap of fixed size, before a join moves them."""
+    place = F.pmod(F.xxhash64("row"), F.lit(FILTER_BITS)) + 1
+    marked = needed.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+    bits = np.zeros(FILTER_BITS, np.uint8)
+    for bucket, bitmap in marked.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place"))).collect():
+        part = np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little")
+        bits[(bucket - 1) * len(part) : bucket * len(part)] = part
+    shared = rows.sparkSession.sparkContext.broadcast(np.packbits(bits))
+
+    @F.arrow_udf("boolean")
+    def listed(places: pa.Array) -> pa.Array:
+        at = places.to_numpy() - 1
+        return pa.array((shared.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
+
+    return rows.where(listed(place))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     aligned = F.arrow_udf(_aligned, "boolean")
     one = texts.select("row", F.col("value").alias("one"))
@@ -174,8 +194,9 @@ def group_near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "tex
     firsts = prints.groupBy("fingerprint").agg(F.min("row").alias("first"))
     unique = rows.select("row", "sketch.sketches").where(F.size("sketches") > 0).join(firsts.select(F.col("first").alias("row")), "row", "left_semi")
     pairs = store.save(_candidates(unique), "pairs")
-    needed = pairs.select("row").union(pairs.select("other")).distinct()
-    texts = store.save(rows.select("row", F.col("doc")[text].alias("value")).join(needed, "row", "left_semi"), "texts")
+    needed = store.save(pairs.select("row").union(pairs.select("other")).distinct(), "needed")
+    texts = _likely_in(rows.select("row", F.col("doc")[text].alias("value")), needed)
+    texts = store.save(texts.join(needed, "row", "left_semi"), "texts")
 
     nearest = pairs.groupBy("row").agg(F.min("other").alias("other"))
     links = store.save(_confirmed(nearest, texts), "links")
