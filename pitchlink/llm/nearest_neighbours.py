@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 #: Vectors per block and queries that visit a block together.
 BLOCK_VECTORS, BLOCK_QUERIES = 2048, 4096
 #: Pivots of a block, and how many of them represent a vector.
-PIVOTS, NEAREST_PIVOTS = 128, 32
+PIVOTS, NEAREST_PIVOTS = 128, 48
 #: Share of a block that is ranked by inner product, and the least number of vectors.
 RERANKED, LEAST_RERANKED = 0.25, 200
 
@@ -49,25 +49,31 @@ class PermutationIndex:
         """For each query its id, the ids of the ``k`` nearest vectors found and their inner products."""
         size = min(len(self.vectors), max(LEAST_RERANKED, 4 * k, int(RERANKED * len(self.vectors))))
         for query_id, query, order in zip(own, queries, self._nearest_pivots(queries)):
-            # Two orders are the closer in footrule distance, the larger this sum over shared pivots.
-            agreement = np.zeros(len(self.vectors), np.int32)
-            for rank, pivot in enumerate(order):
-                owners, ranks = self.files[pivot]
-                agreement[owners] += self.depth - np.maximum(ranks, rank)
-            close = np.argpartition(-agreement, size - 1)[:size]
-            products = (self.vectors[close] * query).sum(axis=1)
-            # One more than k, as the query itself may be among them.
-            least = np.partition(products, -min(k + 1, size))[-min(k + 1, size)]
-            best = products >= least
-            ids, scores = [], []
-            for vector, product in zip(close[best], products[best]):
-                copies = self.ids[self.ends[vector] : self.ends[vector + 1]][: k + 1]
-                ids.append(copies)
-                scores.append(np.full(len(copies), product))
-            found, score = np.concatenate(ids), np.concatenate(scores)
-            found, score = found[found != query_id], score[found != query_id]
-            first = np.lexsort((found, -score))[:k]
-            yield query_id, found[first], score[first]
+            agreement = self._agreement(order)
+            close = np.argpartition(agreement, len(agreement) - size)[-size:]
+            yield query_id, *self._rerank(query_id, query, close, k)
+
+    def _agreement(self, order: np.ndarray) -> np.ndarray:
+        """How well each vector's order of pivots agrees with a query's.
+
+        The larger this sum over the pivots that both name, the smaller the footrule distance.
+        """
+        files = [self.files[pivot] for pivot in order]
+        rank = np.repeat(np.arange(len(order)), [len(owners) for owners, _ in files])
+        weights = self.depth - np.maximum(np.concatenate([ranks for _, ranks in files]), rank)
+        return np.bincount(np.concatenate([owners for owners, _ in files]), weights, len(self.vectors))
+
+    def _rerank(self, query_id: int, query: np.ndarray, close: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        products = np.einsum("ij,j->i", self.vectors[close], query)
+        # One more than k, as the query itself may be among them.
+        least = np.partition(products, -min(k + 1, len(close)))[-min(k + 1, len(close))]
+        best = products >= least
+        copies = [self.ids[self.ends[v] : self.ends[v + 1]][: k + 1] for v in close[best]]
+        found, scores = np.concatenate(copies), np.repeat(products[best], [len(ids) for ids in copies])
+        other = found != query_id
+        found, scores = found[other], scores[other]
+        nearest = np.lexsort((found, -scores))[:k]
+        return found[nearest], scores[nearest]
 
 
 def _search_block(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:

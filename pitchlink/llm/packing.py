@@ -77,6 +77,7 @@ class _Packer:
 
     def __init__(self, encoder: SubwordEncoder, size: int, first_id: int):
         self.encoder, self.size, self.next_id = encoder, size, first_id
+        self.stretch = max(1, min(STRETCH, size // 4))
         # Tokens that hold nothing but punctuation with a full stop, question or exclamation mark.
         vocabulary = encoder.tokenizer.get_vocab()
         self.ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -99,8 +100,8 @@ class _Packer:
         penalty[ends] = 0
         penalty[0] = 0
         fixed = np.flatnonzero(penalty >= 0)
-        for i in np.flatnonzero(np.diff(fixed) > STRETCH):
-            penalty[fixed[i] + STRETCH : fixed[i + 1] : STRETCH] = WORD_PENALTY
+        for i in np.flatnonzero(np.diff(fixed) > self.stretch):
+            penalty[fixed[i] + self.stretch : fixed[i + 1] : self.stretch] = WORD_PENALTY
         places = np.flatnonzero(penalty >= 0)
         return places, penalty[places]
 

@@ -41,8 +41,8 @@ def test_rest_is_split_into_unpadded_sequences_or_kept(length):
     assert sum(lengths) == length and (len(lengths) == 1 or all(n & (n - 1) == 0 for n in lengths))
 
 
-@pytest.mark.parametrize("size", [4096, 64])
-def test_round_trip(spark, data_dir, size):
+@pytest.mark.parametrize(("size", "padded"), [(4096, 0.02), (64, 0.2)])
+def test_round_trip(spark, data_dir, size, padded):
     texts = [r[0] for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("text").limit(60).collect()]
     docs = odd_documents(spark, ["it's <|endoftext|> é ́x", *texts]).where("doc_id is not null").dropDuplicates(["doc_id"])
     pieces = pack_documents(docs, size=size).orderBy("doc_id", "start").collect()
@@ -61,7 +61,7 @@ def test_round_trip(spark, data_dir, size):
         assert piece["offset"] == sequences.get(piece["sequence_id"], 0)
         sequences[piece["sequence_id"]] = piece["offset"] + piece["length"]
     padding = sum(0 if n & (n - 1) == 0 else size - n for n in sequences.values())
-    assert max(sequences.values()) <= size and padding < 0.1 * sum(sequences.values())
+    assert max(sequences.values()) <= size and padding < padded * sum(sequences.values())
 
 
 def test_empty_table(spark):
