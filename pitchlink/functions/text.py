@@ -33,26 +33,13 @@ def _col(c: ColumnOrName) -> Column:
 def accent_fold_table() -> tuple[str, str]:
     """Characters to fold, and the base letter of each, as two aligned strings.
 
-    The rule: a character whose Unicode name reads ``X WITH ...`` maps to the character named
-    ``X`` when such a single character exists. So é, ø and ł fold, while ß, æ, ð and combining
-    marks, whose names have no ``WITH``, stay. The table is derived from the Unicode data of the
-    running Python, once per process.
+    A character named ``X WITH ...`` folds to the character named ``X``, if there is one. So é, ø and
+    ł fold, while ß, æ, ð and combining marks stay, and so does ``R WITHOUT HANDLE``.
     """
-    sources: list[str] = []
-    bases: list[str] = []
-    for code in range(ord(" "), sys.maxunicode):
-        ch = chr(code)
-        name = unicodedata.name(ch, "")
-        if "WITH" not in name:
-            continue
-        try:
-            base = unicodedata.lookup(name.split(" WITH")[0])
-        except KeyError:
-            continue
-        if len(base) == 1:
-            sources.append(ch)
-            bases.append(base)
-    return "".join(sources), "".join(bases)
+    by_name = {name: char for char in map(chr, range(sys.maxunicode + 1)) if (name := unicodedata.name(char, None))}
+    plain = {char: by_name.get(name.partition(" WITH ")[0], char) for name, char in by_name.items()}
+    folded = [char for char, base in plain.items() if base != char]
+    return "".join(folded), "".join(plain[char] for char in folded)
 
 
 def fold_accents(c: ColumnOrName) -> Column:
@@ -134,7 +121,6 @@ def ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
 
 
 
-
 # Money as the roster writes it: a euro sign, a decimal number, then M (millions), K (thousands)
 # or nothing.
 MONEY_PATTERN = r"^€([0-9]+(?:\.[0-9]+)?)([MK]?)$"

@@ -54,6 +54,8 @@ def test_fold_table_rule():
     assert len(src) == len(dst) > 1000
     assert [fold.get(c, c) for c in "éøłñüç"] == list("eolnuc")
     assert all(c not in fold for c in "ßæœıðÐ́")
+    # LATIN SMALL LETTER R WITHOUT HANDLE has no WITH of its own.
+    assert "\uab47" not in fold
 
 
 def test_roster_keys(spark):
