@@ -16,9 +16,9 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def latest_by_key(df: DataFrame, key: str | Sequence[str], order: str, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``.
 
-    Implemented as a grouped ``max_by`` over a struct of the wanted columns, so it aggregates
-    map-side before the shuffle rather than sorting every row of a key. Rows tied on ``order``
-    must be identical (as for copies delivered twice).
+    A grouped ``max_by`` over a struct of the wanted columns: each task first reduces its own rows to
+    one per key, so repeats of a key are not shuffled. Spark sorts the rows of a task for it, as a
+    struct has no fixed width. Rows tied on ``order`` must be identical (as for copies delivered twice).
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = [c for c in (columns or df.columns) if c not in keys]
@@ -36,13 +36,3 @@ def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Co
     for k in keys:
         cond = cond & left[k].eqNullSafe(right[k])
     return cond
-
-
-def replace_by_key(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``current`` with every row whose ``keys`` occur in ``updates`` replaced by the update rows.
-
-    Keys compare NULL-safely, so a NULL key is a key like any other.
-    """
-    upd_keys = updates.select(*keys).distinct()
-    kept = current.join(upd_keys, null_safe_keys(current, upd_keys, keys), "left_anti")
-    return kept.unionByName(updates.select(*current.columns))

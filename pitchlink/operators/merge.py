@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,59 +46,75 @@ class KeyedTable:
         return df.withColumn(BUCKET, F.pmod(F.xxhash64(self.bucket_on), F.lit(self.buckets)).cast("int"))
 
     def exists(self) -> bool:
-        """True once a merge has written rows. Dynamic partition overwrites leave no commit marker
-        at the table root, so this looks for readable data files instead."""
-        try:
-            self.store.load(self.name).schema
-            return True
-        except AnalysisException:
-            return False
+        """True once a merge has finished, even one without rows."""
+        return self.store.exists(self._schema_table)
+
+    @property
+    def _schema_table(self) -> str:
+        return f"schemas/{self.name}"
+
+    def _stored(self) -> DataFrame:
+        """The stored rows with their bucket. The schema is kept beside the table, which may hold no file."""
+        return self.store.load(self.name, self.store.load(self._schema_table).schema)
 
     def read(self) -> DataFrame:
         """The stored rows, without the bucket column."""
-        return self.store.load(self.name).drop(BUCKET)
+        return self._stored().drop(BUCKET)
 
-    def _touched(self, batch: DataFrame) -> DataFrame | None:
-        if not self.exists():
-            return None
-        touched = batch.select(BUCKET).distinct()
-        return self.store.load(self.name).join(touched, BUCKET, "left_semi")
+    def read_buckets_of(self, batch: DataFrame) -> DataFrame:
+        """The stored rows of the buckets that ``batch`` falls into.
 
-    def _write(self, merged: DataFrame) -> None:
-        shared_dir(merged.sparkSession)
-        # The merged rows are checkpointed so the write no longer reads the buckets it replaces.
-        stable = merged.checkpoint(eager=True)
+        Their numbers, of which there are at most ``buckets``, become literals in the plan, so Spark
+        opens only those partitions.
+        """
+        return self._touched(self._bucketed(batch)).drop(BUCKET)
+
+    def _touched(self, batch: DataFrame) -> DataFrame:
+        numbers = [row[0] for row in batch.select(BUCKET).distinct().collect()]
+        return self._stored().where(F.col(BUCKET).isin(numbers))
+
+    def _write(self, rows: DataFrame, mode: str = "overwrite") -> None:
+        """Write ``rows`` with each bucket's rows together, so that files follow the buckets."""
         (
-            stable.write.mode("overwrite")
+            rows.hint("rebalance", BUCKET)
+            .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
             .parquet(self.store.path(self.name))
         )
+        if not self.exists():
+            self.store.save(rows.limit(0), self._schema_table)
+
+    def _rewrite(self, merged: DataFrame) -> None:
+        """Replace the buckets that ``merged`` was read from, which needs a copy of it first."""
+        shared_dir(merged.sparkSession)
+        self._write(merged.checkpoint(eager=True))
 
     def merge_latest(self, batch: DataFrame, order: str) -> None:
         """Keep, per key, the row with the greatest ``order`` among stored and batch rows."""
         batch = self._bucketed(batch)
-        old = self._touched(batch)
-        rows = batch if old is None else old.unionByName(batch)
-        self._write(latest_by_key(rows, self.keys, order))
+        if not self.exists():
+            self._write(latest_by_key(batch, self.keys, order))
+            return
+        self._rewrite(latest_by_key(self._touched(batch).unionByName(batch), self.keys, order))
 
     def replace(self, batch: DataFrame) -> None:
         """Replace the stored rows of every key in ``batch`` (NULL-safe) by the batch rows."""
         batch = self._bucketed(batch)
-        old = self._touched(batch)
-        if old is None:
+        if not self.exists():
             self._write(batch)
             return
+        old = self._touched(batch)
         kept = old.join(batch, null_safe_keys(old, batch, self.keys), "left_anti")
-        self._write(kept.unionByName(batch.select(*kept.columns)))
+        self._rewrite(kept.unionByName(batch.select(*kept.columns)))
 
     def insert_new(self, batch: DataFrame) -> None:
-        """Add the batch rows whose key is not stored yet; stored rows are never changed."""
+        """Append the batch rows whose key is not stored yet; no stored row is read in full or rewritten.
+
+        Running a batch again appends only what an earlier, broken-off run has not stored.
+        """
         batch = self._bucketed(batch.dropDuplicates(self.keys))
-        old = self._touched(batch)
-        if old is None:
-            self._write(batch)
-            return
-        old_keys = old.select(*self.keys)
-        fresh = batch.join(old_keys, null_safe_keys(batch, old_keys, self.keys), "left_anti")
-        self._write(old.unionByName(fresh.select(*old.columns)))
+        if self.exists():
+            old = self._touched(batch).select(*self.keys)
+            batch = batch.join(old, null_safe_keys(batch, old, self.keys), "left_anti")
+        self._write(batch, "append")

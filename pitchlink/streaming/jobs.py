@@ -115,7 +115,7 @@ def live_game_scores(events: DataFrame, store: TableStore) -> KeyedTable:
         latest.merge_latest(narrow, "ingested_at")
         games = narrow.select("id_odsp").distinct()
         fresh = (
-            latest.read()
+            latest.read_buckets_of(games)
             .join(games, "id_odsp", "left_semi")
             .groupBy("id_odsp", "side")
             .agg(F.count(F.when(F.col("is_goal") == 1, 1)).alias("goals"))
@@ -134,7 +134,7 @@ def incremental_summary(
 
     The state store keeps running goals per ``(player, event_team, id_odsp)`` of counted events;
     each batch replaces those grain rows in a stored table and recomputes the summary rows of the
-    players it touched from the stored grain.
+    players it touched, for which it reads only their buckets of the stored grain.
     """
     grain_table = KeyedTable(store, "summary_grain", ["player", "event_team", "id_odsp"], bucket_on="player")
     out = KeyedTable(store, "incremental_summary", ["player", "id"], bucket_on="player")
@@ -154,7 +154,9 @@ def incremental_summary(
     def apply(batch: DataFrame) -> None:
         grain_table.replace(batch)
         touched = batch.select("player").distinct()
-        counted = summary_plan.counted_grain(grain_table.read().join(touched, "player", "left_semi"), games_dated)
+        counted = summary_plan.counted_grain(
+            grain_table.read_buckets_of(touched).join(touched, "player", "left_semi"), games_dated
+        )
         career = summary_plan.career_totals(counted, unscoped)
         club = summary_plan.club_totals(counted, scoped)
         out.replace(summary_plan.player_summary(career, club, roster))

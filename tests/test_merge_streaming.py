@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 import tempfile
 from pathlib import Path
@@ -10,12 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pitchlink import jobs
 from pitchlink.operators.dedupe import latest_by_key
 from pitchlink.operators.merge import KeyedTable
 from pitchlink.sources.readers import read_source
 from pitchlink.sources.store import TableStore
 from pitchlink.streaming import jobs as stream_jobs
-from pitchlink.streaming.feeds import event_stream
+from pitchlink.streaming.feeds import event_stream, source_feed
 from tests.compare import rows_of_spark, same_bag
 
 
@@ -120,3 +122,73 @@ def test_stream_incremental_summary_after_restart(spark, data_dir, landing):
     )
     assert same_bag(rows_of_spark(table.read().select(*run.summary.columns)), rows_of_spark(run.summary))
     shutil.rmtree(src)
+
+
+def test_merge_reads_and_writes_only_touched_buckets(spark):
+    table = KeyedTable(new_store(spark), "t", ["k"], buckets=16)
+    table.merge_latest(spark.range(2000).selectExpr("id % 500 AS k", "id AS v").repartition(20), "v")
+    files = set(table.read().inputFiles())
+    assert len(files) == 16  # one file per bucket, from however many tasks
+    batch = spark.createDataFrame([(7, 9999)], "k long, v long")
+    plan = table.read_buckets_of(batch)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*key_bucket#\d+ = \d+\)?]", plan)
+    table.merge_latest(batch, "v")
+    after = set(table.read().inputFiles())
+    assert len(files - after) == 1 and len(after) == 16
+    assert table.read().where("k = 7").collect()[0]["v"] == 9999 and table.read().count() == 500
+
+
+def test_insert_appends_without_rewriting(spark):
+    table = KeyedTable(new_store(spark), "t", ["k"], buckets=2)
+    table.insert_new(spark.range(10).selectExpr("id AS k", "0 AS v"))
+    before = set(table.read().inputFiles())
+    for _ in range(2):
+        table.insert_new(spark.range(5, 15).selectExpr("id AS k", "1 AS v"))
+    assert before <= set(table.read().inputFiles())
+    assert sorted(rows_of_spark(table.read())) == [(k, int(k >= 10)) for k in range(15)]
+
+
+def test_keyed_table_without_rows_can_be_read(spark):
+    table = KeyedTable(new_store(spark), "t", ["k"])
+    table.replace(spark.createDataFrame([], "k string, v int"))
+    assert table.exists() and table.read().columns == ["k", "v"] and table.read().count() == 0
+    table.replace(spark.createDataFrame([("a", 1)], "k string, v int"))
+    assert rows_of_spark(table.read()) == [("a", 1)]
+
+
+def test_stream_of_linked_players_only_gives_no_unmatched(spark, data_dir):
+    events = read_source(spark, f"{data_dir}/sf0.001", "match_events")
+    everyone = events.where("player is not null").select("player").distinct()
+    found = stream_jobs.unmatched_players(source_feed(spark, f"{data_dir}/sf0.001"), everyone, new_store(spark))
+    assert found.read().count() == 0
+
+
+STREAMS = [name for name in dir(jobs) if name.startswith("stream_") and name != "stream_jobs"]
+
+
+@pytest.fixture(scope="module")
+def folder_of_parts(data_dir):
+    """The sf0.001 tables with the events as a folder of three files."""
+    folder = Path(tempfile.mkdtemp(prefix="run-"))
+    for name in ("roster", "games", "link_labels", "event_codes"):
+        pq.write_table(pq.read_table(f"{data_dir}/sf0.001/{name}.parquet"), folder / f"{name}.parquet")
+    events = pq.read_table(f"{data_dir}/sf0.001/match_events.parquet")
+    (folder / "match_events.parquet").mkdir()
+    for i in range(3):
+        pq.write_table(events.slice(i * 1000, 1000 if i < 2 else None), folder / "match_events.parquet" / f"part-{i}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_stream_reads_a_folder_of_parts_like_one_file(spark, data_dir, folder_of_parts, name):
+    one = rows_of_spark(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    parts = rows_of_spark(getattr(jobs, name)(spark, folder_of_parts))
+    assert one and same_bag(one, parts)
+
+
+def test_upsert_merges_into_the_kept_table(spark, data_dir, folder_of_parts):
+    store = new_store(spark)
+    first = jobs.upsert_events(spark, f"{data_dir}/sf0.001", store=store).count()
+    again = jobs.upsert_events(spark, folder_of_parts, store=store)
+    assert again.count() == first
+    assert jobs.upsert_events(spark, f"{data_dir}/sf0.01", store=store).count() > first
