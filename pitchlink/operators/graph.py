@@ -5,38 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlink.operators.components import connected_components
 from pitchlink.sources.store import TableStore
 
 
 def bipartite_components(
-    edges: DataFrame, left: str, right: str, store: TableStore, max_iterations: int = 1000
+    edges: DataFrame, left: str, right: str, store: TableStore
 ) -> tuple[DataFrame, DataFrame]:
     """Label every node of the edge table ``(left, right)`` with the smallest ``right`` value in
     its connected component.
 
-    Min-label propagation: each step moves labels from right nodes to left nodes and back, as two
-    grouped joins over the edges. Labels only decrease, and a step that lowers no label ends the
-    loop, after about half the component diameter in steps. Each step's labels are stored, so a
-    step's plan reads only the stored labels of the step before.
+    The two columns may differ in type and share values: nodes are told apart by side. The number
+    of steps grows with the logarithm of the longest path (see :func:`connected_components`).
 
     Returns ``(left, label)`` and ``(right, label)`` frames.
     """
-    e = store.save(edges.select(left, right).distinct(), "component_edges")
-    labels = store.save(e.select(right).distinct().withColumn("label", F.col(right)), "component_labels_0")
-    for step in range(1, max_iterations + 1):
-        left_labels = e.join(labels, right).groupBy(left).agg(F.min("label").alias("label"))
-        new_labels = e.join(left_labels, left).groupBy(right).agg(F.min("label").alias("label"))
-        new_labels = store.save(new_labels, f"component_labels_{step}")
-        lowered = (
-            new_labels.join(labels.withColumnRenamed("label", "old"), right)
-            .where(F.col("label") < F.col("old"))
-            .count()
-        )
-        labels = new_labels
-        if lowered == 0:
-            break
-    left_labels = e.join(labels, right).groupBy(left).agg(F.min("label").alias("label"))
-    return left_labels, labels
+    node = lambda side: F.concat(F.lit(f"{side} "), F.col(side).cast("string"))
+    e = store.save(
+        edges.select(left, right, node(left).alias("__left"), node(right).alias("__right")).distinct(), "component_edges"
+    )
+    found = store.save(connected_components(e, "__left", "__right", store, "component_step"), "component_nodes")
+
+    def members(side: str, tagged: str) -> DataFrame:
+        return e.select(side, F.col(tagged).alias("node")).distinct().join(found, "node").select(side, "component")
+
+    rights = members(right, "__right")
+    labels = rights.groupBy("component").agg(F.min(right).alias("label"))
+    return (
+        members(left, "__left").join(labels, "component").select(left, "label"),
+        rights.join(labels, "component").select(right, "label"),
+    )
 
 
 def component_sizes(edges: DataFrame, right_labels: DataFrame, left: str, right: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -81,14 +82,19 @@ def coefficients_frame(spark: SparkSession, terms: Sequence[str], coef: np.ndarr
 
 
 def fit_and_score(
-    train: DataFrame, score: DataFrame, features: Sequence[str], label: str, reg: float = 1e-3
+    train: DataFrame, score: DataFrame, features: Sequence[str], label: str, reg: float = 1e-3, max_iterations: int = 200
 ) -> DataFrame:
-    """Fit logistic regression on ``train`` and add a ``score`` column (probability of class 1) to ``score``."""
+    """Fit logistic regression on ``train`` and add a ``score`` column (probability of class 1) to ``score``.
+
+    The fit stops when it converges; one that is stopped by ``max_iterations`` gives a warning.
+    """
     assembler = VectorAssembler(inputCols=list(features), outputCol="__features", handleInvalid="keep")
     model = LogisticRegression(
-        featuresCol="__features", labelCol=label, regParam=reg, maxIter=200, probabilityCol="__prob"
+        featuresCol="__features", labelCol=label, regParam=reg, maxIter=max_iterations, probabilityCol="__prob"
     )
     fitted = Pipeline(stages=[assembler, model]).fit(train)
+    if fitted.stages[-1].summary.totalIterations >= max_iterations:
+        warnings.warn(f"the classifier did not converge in {max_iterations} iterations", stacklevel=2)
     return (
         fitted.transform(score)
         .withColumn("score", vector_to_array(F.col("__prob"))[1])

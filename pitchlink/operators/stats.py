@@ -38,8 +38,3 @@ def top_k_with_ties(
     """
     w = Window.partitionBy(*partition).orderBy(order)
     return df.withColumn(rank_alias, F.rank().over(w)).where(F.col(rank_alias) <= k)
-
-
-def pearson(x: Column, y: Column) -> Column:
-    """Pearson correlation; NULL when either side has no variance or fewer than two rows."""
-    return F.corr(x, y)

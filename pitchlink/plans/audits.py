@@ -196,8 +196,26 @@ def link_conflicts(links: DataFrame) -> DataFrame:
     return side("player", "player").unionByName(side("id", "id"))
 
 
+def players_with_candidates(event_keys: DataFrame, roster_keys: DataFrame) -> DataFrame:
+    """Event players whose exact, initial or surname key occurs in the roster.
+
+    Keys are compared with the roster's distinct ones, so a common name costs one row, not one per pair.
+    """
+    players = event_keys.select("player", "name", "last_name").distinct()
+    names = roster_keys.select(F.col("name").alias("key")).distinct()
+    surnames = roster_keys.select(F.col("last_name").alias("key")).distinct()
+    found = [
+        players.join(keys, players[column] == keys["key"], "left_semi").select("player")
+        for column, keys in (("player", names), ("name", names), ("last_name", surnames))
+    ]
+    return found[0].unionByName(found[1]).unionByName(found[2]).distinct()
+
+
 def unmatched_reason_breakdown(unmatched: DataFrame, links: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Why non-NULL unmatched players were not linked, with player and goal counts per reason."""
+    """Why non-NULL unmatched players were not linked, with player and goal counts per reason.
+
+    ``candidates`` lists the players that share a key with some roster row.
+    """
     named = unmatched.where(F.col("player").isNotNull())
     linked = links.select("player").distinct().withColumn("__linked", F.lit(True))
     cand = candidates.select("player").distinct().withColumn("__cand", F.lit(True))

@@ -134,24 +134,36 @@ class FootballRun:
         return summary.unmatched_players(self.counted, self.summary)
 
     def run_all(self) -> dict[str, DataFrame]:
-        """Load, link, summarise, then build every report, in that order; returns the reports."""
-        s = self.summary
-        out = {
-            "median_goals_by_height": reports.median_goals_by_height(s),
-            "goals_at_height": reports.goals_at_height(s),
-            "goals_histogram": reports.goals_histogram(s),
-            "top_positions": reports.top_positions(s),
-            "goals_per_game": reports.goals_per_game(s),
-            "club_goals_per_game": reports.club_goals_per_game(s),
-            "duplicate_ids": reports.duplicate_ids(s),
-            "duplicate_players": reports.duplicate_players(s),
-            "player_lookup": reports.player_lookup(s),
-            "unmatched_players": reports.order_unmatched_players(self.unmatched),
-            "summary_row_count": reports.summary_row_count(s),
-            "unmatched_scorer_count": reports.unmatched_scorer_count(self.unmatched),
-            "unmatched_roster_count": reports.unmatched_roster_count(self.roster, s),
-            "unmatched_roster": reports.unmatched_roster(self.roster, s),
+        """Load, link and summarise, then build every report from the stored summary, in that order.
+
+        Each result is stored under its name, replacing an earlier one, or kept if the run resumes.
+        """
+        links = lambda frame: frame.select("player", "id")
+        steps = {
+            "prepare_roster": lambda: self.roster,
+            "prepare_events": lambda: self.prepared_events,
+            "load_games": lambda: self.games,
+            "match_exact": lambda: self.cascade.round(1),
+            "match_initial_club": lambda: self.cascade.round(2),
+            "links_first_two_rounds": lambda: links(self.cascade.through(2)),
+            "match_initial": lambda: self.cascade.round(3),
+            "links_first_three_rounds": lambda: links(self.cascade.through(3)),
+            "match_surname": lambda: self.cascade.round(4),
+            "links_final": lambda: links(self.cascade.unscoped()),
+            "player_summary": lambda: self.summary,
+            "median_goals_by_height": lambda: reports.median_goals_by_height(self.summary),
+            "goals_at_height": lambda: reports.goals_at_height(self.summary),
+            "top_positions": lambda: reports.top_positions(self.summary),
+            "goals_per_game": lambda: reports.goals_per_game(self.summary),
+            "club_goals_per_game": lambda: reports.club_goals_per_game(self.summary),
+            "duplicate_ids": lambda: reports.duplicate_ids(self.summary),
+            "duplicate_players": lambda: reports.duplicate_players(self.summary),
+            "player_lookup": lambda: reports.player_lookup(self.summary),
+            "unmatched_players": lambda: reports.order_unmatched_players(self.unmatched),
+            "summary_row_count": lambda: reports.summary_row_count(self.summary),
+            "unmatched_scorer_count": lambda: reports.unmatched_scorer_count(self.unmatched),
+            "unmatched_roster_count": lambda: reports.unmatched_roster_count(self.roster, self.summary),
+            "unmatched_roster": lambda: reports.unmatched_roster(self.roster, self.summary),
         }
-        for name, df in out.items():
-            self.store.save(df, f"report_{name}")
-        return out
+        stored_by_itself = {"player_summary", *(r.table for r in linkage.ROUNDS)}
+        return {name: build() if name in stored_by_itself else self._stage(name, build) for name, build in steps.items()}

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -173,7 +174,6 @@ class Cascade:
 def match_until_stable(
     cascade: Cascade,
     rounds: Sequence[Round] = (INITIAL, SURNAME),
-    max_passes: int = 1000,
 ) -> DataFrame:
     """Repeat the one-to-one ``rounds`` until a pass adds no link.
 
@@ -185,7 +185,7 @@ def match_until_stable(
     store = cascade.store
     so_far = cascade.through(2)
     added: list[DataFrame] = []
-    for number in range(1, max_passes + 1):
+    for number in count(1):
         new_links = 0
         for rnd in rounds:
             found = match_round(cascade.event_keys, cascade.roster_keys, rnd, so_far)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlink.functions.text import (
     canonical_club,
     canonical_team,
     initial_key,
+    normalize,
     roster_name_key,
     roster_surname_key,
     surname_key,
@@ -28,6 +31,14 @@ def prepare_roster(roster: DataFrame) -> DataFrame:
     )
 
 
+def custom_name_keys(roster: DataFrame, *steps: Callable[[Column], Column]) -> DataFrame:
+    """``id``, ``name`` and a ``name_key`` normalised by the given steps after the usual ones.
+
+    A step may be any column expression, also a vectorised user function.
+    """
+    return roster.select("id", "name", normalize(roster_name_key("name"), *steps).alias("name_key"))
+
+
 def prepare_events(events: DataFrame) -> DataFrame:
     """Events with ``name`` (initial key) and ``last_name`` (surname key) from ``player``, and
     ``event_team`` in the shared spelling.

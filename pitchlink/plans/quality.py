@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlink.operators.dedupe import latest_by_key
 
 
 def _first_reason(*checks: tuple[Column, str]) -> Column:
@@ -87,8 +86,3 @@ def validate_events(events: DataFrame, event_codes: DataFrame) -> tuple[DataFram
     clean = tagged.where(F.col("reason").isNull()).select(*events.columns)
     bad = tagged.where(F.col("reason").isNotNull()).select(*events.columns, "reason")
     return clean, bad
-
-
-def latest_events(events: DataFrame) -> DataFrame:
-    """One row per ``id_event``: its latest arrival by ``ingested_at``."""
-    return latest_by_key(events, "id_event", "ingested_at")

@@ -111,7 +111,8 @@ def learned_link_scores(
         pairs = pairs.unionByName(extra_pairs.select("player", "id"))
     pairs = pairs.distinct()
     features = pair_features(pairs, event_keys, roster_keys)
-    train = features.join(verdicts, ["player", "id"]).withColumn("is_match", F.col("is_match").cast("double"))
+    reviewed = pair_features(verdicts.select("player", "id"), event_keys, roster_keys)
+    train = reviewed.join(verdicts, ["player", "id"]).withColumn("is_match", F.col("is_match").cast("double"))
     scored = fit_and_score(train, features, PAIR_FEATURES, "is_match")
     return scored.select("player", "id", "score")
 

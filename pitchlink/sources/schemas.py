@@ -114,8 +114,16 @@ EVENT_CODES = T.StructType(
     ]
 )
 
+# The roster as published for each earlier season: fewer profile columns, and the season.
+SNAPSHOT_COLUMNS = ("name", "age", "overall", "potential", "club", "position", "value", "wage", *RATINGS)
+ROSTER_SNAPSHOTS = T.StructType(
+    [T.StructField("id", T.LongType()), T.StructField("season", T.IntegerType())]
+    + [ROSTER[c] for c in SNAPSHOT_COLUMNS]
+)
+
 SCHEMAS = {
     "roster": ROSTER,
+    "roster_snapshots": ROSTER_SNAPSHOTS,
     "games": GAMES,
     "match_events": MATCH_EVENTS,
     "link_labels": LINK_LABELS,

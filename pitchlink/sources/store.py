@@ -33,7 +33,7 @@ def shared_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    elif sc.master.startswith("local"):
+    elif sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     else:
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
@@ -91,11 +91,16 @@ class TableStore:
             return False
 
 
-def save_as_table(df: DataFrame, table: str, mode: str = "overwrite") -> DataFrame:
+def save_as_table(df: DataFrame, table: str, mode: str = "overwrite", path: str | None = None) -> DataFrame:
     """Store ``df`` as a catalog table and return it as read from the catalog.
 
     ``overwrite`` drops and recreates the table; ``ignore`` creates it only if it is absent;
-    ``error`` fails if it exists. The format is the session default (Parquet).
+    ``error`` fails if it exists. The format is the session default (Parquet). With a ``path`` the
+    files go there instead of the warehouse, where files of a table that another session's catalog
+    knew would be in the way.
     """
-    df.write.mode(mode).saveAsTable(table)
+    writer = df.write.mode(mode)
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
     return df.sparkSession.table(table)

@@ -55,7 +55,21 @@ def test_named_behaviours(spark):
     assert got[4] == {("bill van dorp", 17)}
     scoped = {(r["player"], r["id"]) for r in c.scoped().collect()}
     assert scoped == got[2]
-    assert all(r["round"] != 2 for r in c.unscoped().withColumn("round", F.lit(0)).collect())
+    assert {(r["player"], r["id"]) for r in c.unscoped().collect()} == got[1] | got[3] | got[4]
+
+
+def test_stopped_cascade_resumes_after_its_last_stored_round(spark):
+    events, roster = [("ana lo", "Valle"), ("bo mi", "Valle")], [(1, "Ana Lo", "Valle"), (2, "B. Mi", "Valle")]
+    first, _ = run_cascade(spark, events, roster)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-"))
+    stopped = Cascade(first.event_keys, first.roster_keys, store)
+    want = stopped.round(2).collect()
+    # The stored rounds are read back: keys that would give other links in them change nothing.
+    resumed = Cascade(first.event_keys.where("false"), first.roster_keys, store, resume=True)
+    assert resumed.round(2).collect() == want and resumed.round(4).count() == 0
+    assert {r["player"] for r in resumed.links.collect()} == {"ana lo", "bo mi"}
+    rebuilt = Cascade(first.event_keys.where("false"), first.roster_keys, store)
+    assert rebuilt.links.count() == 0
 
 
 def test_exclusion_resolves_namesakes(spark):

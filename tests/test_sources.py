@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 import tempfile
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -89,8 +93,42 @@ def test_sql_view_report_equals_dataframe_report(spark, data_dir):
     assert _bag(jobs.summary_sql(spark, src)) == _bag(jobs.duplicate_ids(spark, src))
 
 
-def test_catalog_table_holds_the_summary(spark, data_dir):
-    src = f"{data_dir}/sf0.001"
-    got = jobs.summary_table(spark, src)
-    assert _bag(got) == _bag(jobs.player_summary(spark, src))
-    assert _bag(spark.table("pitchlink_player_summary")) == _bag(got)
+def test_catalog_tables_are_created_kept_replaced_and_scanned(spark, data_dir):
+    small, larger = f"{data_dir}/sf0.001", f"{data_dir}/sf0.01"
+    summary = _bag(jobs.player_summary(spark, small))
+    assert _bag(jobs.create_summary_table(spark, small, "kept_summary")) == summary
+    assert _bag(jobs.create_summary_table(spark, larger, "kept_summary")) == summary
+    assert _bag(jobs.scan_summary_table(spark, larger, "kept_summary")) == summary
+    assert _bag(jobs.replace_summary_table(spark, larger, "kept_summary")) == _bag(jobs.player_summary(spark, larger))
+    assert _bag(jobs.scan_summary_table(spark, small)) == summary
+
+
+TWICE = """
+import sys
+from pyspark.sql import SparkSession
+from pitchlink import jobs
+spark = SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false").getOrCreate()
+for job in (jobs.create_summary_table, jobs.replace_summary_table, jobs.scan_summary_table):
+    print("rows", job(spark, sys.argv[1]).count())
+"""
+
+
+def test_catalog_tables_in_a_second_session(data_dir, tmp_path):
+    """Another process has an empty catalog, but finds the folders that the first one left."""
+    root = str(Path(__file__).parents[1])
+    env = os.environ | {"PYTHONPATH": root}
+    runs = [
+        subprocess.run(
+            [sys.executable, "-c", TWICE, f"{data_dir}/sf0.001"], cwd=tmp_path, env=env, capture_output=True, text=True, check=True
+        ).stdout.splitlines()
+        for _ in range(2)
+    ]
+    assert runs[0] == runs[1] and len(set(runs[0])) == 1
+
+
+def test_csv_keeps_outer_spaces(spark, tmp_path):
+    rows = spark.createDataFrame([(1, " ana "), (2, "bo")], "id int, name string")
+    writer = rows.write.option("header", True)
+    writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    writer.csv(str(tmp_path / "names.csv"))
+    assert _bag(read_table(spark, str(tmp_path / "names.csv"), rows.schema)) == _bag(rows)
