@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Vectors per block and queries that visit a block together.
-BLOCK_VECTORS, BLOCK_QUERIES = 2048, 4096
+BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 1024
 #: Pivots of a block, and how many of them represent a vector.
 PIVOTS, NEAREST_PIVOTS = 128, 48
 #: Share of a block that is ranked by inner product, and the least number of vectors.
