@@ -24,16 +24,18 @@ def bipartite_components(
     e = store.save(
         edges.select(left, right, node(left).alias("__left"), node(right).alias("__right")).distinct(), "component_edges"
     )
-    found = store.save(connected_components(e, "__left", "__right", store, "component_step"), "component_nodes")
+    found = connected_components(e, "__left", "__right", store, "component_step")
+    found = store.save(found.withColumnsRenamed({"node": "__node", "component": "__component"}), "component_nodes")
 
     def members(side: str, tagged: str) -> DataFrame:
-        return e.select(side, F.col(tagged).alias("node")).distinct().join(found, "node").select(side, "component")
+        nodes = e.select(side, F.col(tagged).alias("__node")).distinct()
+        return nodes.join(found, "__node").select(side, "__component")
 
     rights = members(right, "__right")
-    labels = rights.groupBy("component").agg(F.min(right).alias("label"))
+    labels = rights.groupBy("__component").agg(F.min(right).alias("label"))
     return (
-        members(left, "__left").join(labels, "component").select(left, "label"),
-        rights.join(labels, "component").select(right, "label"),
+        members(left, "__left").join(labels, "__component").select(left, "label"),
+        rights.join(labels, "__component").select(right, "label"),
     )
 
 

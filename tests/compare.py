@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("roster", "games", "match_events", "link_labels", "event_codes")
+TABLES = ("roster", "roster_snapshots", "games", "match_events", "link_labels", "event_codes")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchlink import jobs
+from pitchlink.operators.components import connected_components
 from pitchlink.operators.graph import bipartite_components, component_sizes
 from pitchlink.operators.learn import least_squares
 from pitchlink.plans import audits, linkage, scoring
@@ -41,6 +42,17 @@ def test_rating_regression_job(spark, data_dir):
     assert len({r["n"] for r in out}) == 1 and out[0]["n"] > 0
 
 
+def test_long_chain_takes_few_steps(spark):
+    """A chain of 3,000 nodes in mixed order: one component, found in steps that grow with its logarithm."""
+    nodes = list(range(3001))
+    random.Random(2).shuffle(nodes)
+    chain = spark.createDataFrame(list(zip(nodes, nodes[1:])) + [(9001, 9002)], "a int, b int")
+    store = TableStore.for_run(spark)
+    found = {r["node"]: r["component"] for r in connected_components(chain, "a", "b", store, "chain").collect()}
+    assert found == {n: 0 for n in nodes} | {9001: 9001, 9002: 9001}
+    assert not store.exists("chain_16")
+
+
 def test_components_match_union_find(spark, run01):
     edges = audits.candidate_pairs(run01.event_keys, run01.roster_keys).select("player", "id")
     store = TableStore.for_run(spark)
