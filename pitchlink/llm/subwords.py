@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -11,7 +12,9 @@ from tokenizers import Tokenizer
 from pitchlink.llm.words import Words, ragged_take
 
 #: Distinct words whose ids a worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
+#: Letters with punctuation after them, which tokenizers split in two. An apostrophe may bind.
+PLAIN = re.compile(r"""([A-Za-zÀ-ÖØ-öø-ÿ]+)([!"#$%&()*+,./:;<=>?@\[\]\\^_`{|}~-]*)""")
 
 
 def default_tokenizer() -> str:
@@ -19,11 +22,18 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+# Byte-level tokenizers write each byte as a character: printable ones as themselves, the others as
+# the characters from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate(sorted(set(range(256)) - PRINTABLE))}
+
+
 class SubwordEncoder:
     """Encodes texts that were split at ASCII white space.
 
-    The tokenizer must drop white space and never join characters across it; then the ids of a text
-    are those of its words in a row.
+    The tokenizer must be byte-level, drop white space, lower-case letters and never join characters across white
+    space or from letters to punctuation; then the ids of a text are those of its words in a row, and
+    those of a plain word are the ones of its letters and of its punctuation.
     """
 
     def __init__(self, path: str):
@@ -33,16 +43,37 @@ class SubwordEncoder:
 
     def _forget(self) -> None:
         self.places: dict[str, int] = {}
+        self.parts: dict[str, list[int]] = {"": []}
         self.ids = np.zeros(0, np.int32)
         self.offsets = np.zeros(1, np.int64)
 
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        plain = [PLAIN.fullmatch(word) for word in words]
+        others = [word for word, match in zip(words, plain) if not match]
+        rest = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [self._letters(m[1].lower()) + self._marks(m[2]) if m else next(rest).ids for m in plain]
+
+    def _letters(self, letters: str) -> list[int]:
+        """Ids of a lower-case word straight from the merge rules, as nothing is left to normalise or split."""
+        ids = self.parts.get(letters)
+        if ids is None:
+            written = letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            ids = self.parts[letters] = [token.id for token in self.tokenizer.model.tokenize(written)]
+        return ids
+
+    def _marks(self, marks: str) -> list[int]:
+        ids = self.parts.get(marks)
+        if ids is None:
+            ids = self.parts[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
+        return ids
+
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words in a row, and the offset of each word in them."""
         if len(self.places) > REMEMBERED_WORDS:
             self._forget()
         missing = [word for word in words if word not in self.places]
         if missing:
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)]
+            encoded = self._encode(missing)
             self.places.update(zip(missing, range(len(self.places), len(self.places) + len(missing))))
             self.ids = np.concatenate([self.ids, np.array([i for ids in encoded for i in ids], np.int32)])
             ends = self.offsets[-1] + np.cumsum([len(ids) for ids in encoded], dtype=np.int64)
