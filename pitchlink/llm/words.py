@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Characters of text that are split at a time. One longer text is still taken whole.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_500_000
 #: Rows of word counts that a task holds before it adds them up.
 HELD_COUNTS = 1_000_000
 
@@ -60,9 +60,8 @@ def letters_and_digits(texts: pa.Array) -> pa.Array:
     )
     texts = pa.concat_arrays([texts.cast(pa.large_binary())])
     _, offsets, data = texts.buffers()
-    return pa.Array.from_buffers(
-        pa.large_string(), len(texts), [None, offsets, pa.py_buffer(data.to_pybytes().translate(table) if data else b"")], offset=texts.offset
-    )
+    cleaned = pa.py_buffer(data.to_pybytes().translate(table) if data else b"")
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, offsets, cleaned], offset=texts.offset)
 
 
 def split_words(texts: pa.Array) -> Words:
