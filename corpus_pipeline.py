@@ -36,8 +36,8 @@ def uncontaminated_documents(spark: SparkSession, docs: DataFrame, source_dir: s
 
 def redacted_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace secrets in the texts; every document stays."""
-    redacted = redact_secrets(docs)
-    return redacted.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    n_chars = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return redact_secrets(docs).withColumn("n_chars", n_chars).select(docs.columns)
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -112,7 +112,8 @@ def fit_language_model(
         for size in range(1, LONGEST_GRAM + 1):
             for start in range(len(padded) - size + 1):
                 by_gram[padded[start : start + size]] += weight
-    return LanguageModel(languages, np.log([prior[name] / sum(prior.values()) for name in languages]), *_table(by_word), *_table(by_gram))
+    shares = np.array([prior[name] for name in languages]) / sum(prior.values())
+    return LanguageModel(languages, np.log(shares), *_table(by_word), *_table(by_gram))
 
 
 def _table(counts: dict[str, np.ndarray]) -> tuple[dict[str, int], np.ndarray]:

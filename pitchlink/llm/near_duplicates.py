@@ -94,7 +94,8 @@ def sketch_texts(texts: pa.Array) -> pa.Array:
             rows[text] = row
         for i, row in enumerate(rows):
             own = words[offsets[i] : offsets[i + 1]]
-            out.append({"words": len(own), "fingerprint": hashlib.blake2b(own.tobytes(), digest_size=16).digest(), "sketches": row})
+            fingerprint = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
+            out.append({"words": len(own), "fingerprint": fingerprint, "sketches": row})
     return pa.array(out, SKETCH_TYPE)
 
 
@@ -145,7 +146,8 @@ def _candidates(unique: DataFrame) -> DataFrame:
     posted = unique.select("row", F.explode("sketches").alias("sketch"))
     ends = posted.groupBy("sketch").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last")
     met = posted.join(ends, "sketch").select("row", F.explode(F.array("first", "last")).alias("other"))
-    return met.where("row != other").select(F.greatest("row", "other").alias("row"), F.least("row", "other").alias("other")).distinct()
+    ordered = F.greatest("row", "other").alias("row"), F.least("row", "other").alias("other")
+    return met.where("row != other").select(*ordered).distinct()
 
 
 def _likely_in(rows: DataFrame, needed: DataFrame) -> DataFrame:
@@ -186,13 +188,15 @@ def group_near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "tex
     """
     store = TableStore.for_run(spark)
     sketch = F.arrow_udf(sketch_texts, "struct<words:int,fingerprint:binary,sketches:array<long>>")
-    numbered = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.coalesce(docs[text], F.lit("")).alias("value"))
+    whole = F.struct(*(docs[c] for c in docs.columns))
+    numbered = docs.select(whole.alias("doc"), F.coalesce(docs[text], F.lit("")).alias("value"))
     numbered = numbered.withColumn("row", F.monotonically_increasing_id())
     rows = store.save(numbered.select("doc", "row", sketch("value").alias("sketch")), "rows")
 
     prints = rows.select("row", F.col("sketch.fingerprint").alias("fingerprint"))
     firsts = prints.groupBy("fingerprint").agg(F.min("row").alias("first"))
-    unique = rows.select("row", "sketch.sketches").where(F.size("sketches") > 0).join(firsts.select(F.col("first").alias("row")), "row", "left_semi")
+    unique = rows.select("row", "sketch.sketches").where(F.size("sketches") > 0)
+    unique = unique.join(firsts.select(F.col("first").alias("row")), "row", "left_semi")
     pairs = store.save(_candidates(unique), "pairs")
     needed = store.save(pairs.select("row").union(pairs.select("other")).distinct(), "needed")
     texts = _likely_in(rows.select("row", F.col("doc")[text].alias("value")), needed)
@@ -209,7 +213,8 @@ def group_near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "tex
 
     found = firsts.join(groups, F.col("first") == F.col("node"), "left")
     found = found.select("fingerprint", F.coalesce("component", "first").alias("group"))
-    return rows.select("doc", "row", F.col("sketch.fingerprint").alias("fingerprint")).join(found, "fingerprint").drop("fingerprint")
+    printed = rows.select("doc", "row", F.col("sketch.fingerprint").alias("fingerprint"))
+    return printed.join(found, "fingerprint").drop("fingerprint")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text") -> DataFrame:

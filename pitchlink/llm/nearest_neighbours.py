@@ -96,19 +96,28 @@ def nearest_vectors(vectors: DataFrame, key: str, vector: str, is_query: Column,
     Every query visits every block, in batches, so both sides of a task stay small.
     """
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    usable = vectors.where(F.col(key).isNotNull() & F.col(vector).isNotNull()).where(finite & F.exists(vector, lambda x: x != 0))
-    rows = usable.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), F.size(vector).alias("width"), is_query.alias("asks"))
+    usable = vectors.where(F.col(key).isNotNull() & F.col(vector).isNotNull())
+    rows = usable.where(finite & F.exists(vector, lambda x: x != 0)).select(
+        F.col(key).cast("long").alias("id"),
+        F.col(vector).alias("vector"),
+        F.size(vector).alias("width"),
+        is_query.alias("asks"),
+    )
     n_rows, n_queries = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     blocks, batches = -(-n_rows // BLOCK_VECTORS) or 1, -(-n_queries // BLOCK_QUERIES) or 1
     dealt = lambda parts: F.pmod(F.xxhash64("id"), F.lit(parts))
     each = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
     indexed = rows.select("id", "vector", "width", dealt(blocks).alias("block"), each(batches).alias("batch"))
-    asked = rows.where("asks").select("id", "vector", "width", each(blocks).alias("block"), dealt(batches).alias("batch"))
+    asked = rows.where("asks").select(
+        "id", "vector", "width", each(blocks).alias("block"), dealt(batches).alias("batch")
+    )
 
     def search(found: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         return _search_block(found, queries, k)
 
     place = ["width", "block", "batch"]
-    hits = indexed.groupBy(*place).cogroup(asked.groupBy(*place)).applyInPandas(search, "query_id long, vec_id long, score double")
-    ranked = hits.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
+    met = indexed.groupBy(*place).cogroup(asked.groupBy(*place))
+    hits = met.applyInPandas(search, "query_id long, vec_id long, score double")
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = hits.withColumn("rank", F.row_number().over(nearest_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -44,7 +44,7 @@ def shape(texts: pa.Array) -> np.ndarray:
                 letters / chars, capitals / np.maximum(letters, 1), marks / chars, letterless / n, marked / n,
                 repeats, np.log1p(chars / n), np.log1p(words.counts),
             ])
-        )
+        )
     return np.concatenate(rows)
 
 

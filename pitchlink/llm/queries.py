@@ -66,7 +66,9 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = _table(spark, source_dir, "labels").where(~_in_fold(4, 2))
     classifier = quality.fit_shape_classifier(docs, labels, "doc_id", "text", "quality")
     scored = quality.score_quality(spark, docs, classifier, "doc_id", "text", "source", "lang")
-    return scored.select("doc_id", _in_fold(4, 2).alias("held_out"), "text_score", "site_score", "score", (F.col("score") >= GOOD_SCORE).alias("keep"))
+    keep = F.col("score") >= GOOD_SCORE
+    held_out = _in_fold(4, 2)
+    return scored.select("doc_id", held_out.alias("held_out"), "text_score", "site_score", "score", keep.alias("keep"))
 
 
 def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ QUOTED_WEIGHT = 0.3
 REPORTING = (
     "said", "says", "wrote", "called", "quoted", "sagte", "schrieb", "nannte",
     "dit", "écrit", "appelé", "dijo", "escribió", "llamó",
-)
+)
 QUOTES = "[\"“”„«»]"
 FEATURES = ("abuse", "misspelled", "terms")
 

@@ -56,7 +56,7 @@ def host_rule(place: str, action: str) -> UrlRule:
 UNWANTED_WORDS = (
     "adult", "betting", "bingo", "casino", "escort", "gambling", "malware", "phishing",
     "poker", "porn", "roulette", "slots", "viagra", "warez", "xxx",
-)
+)
 UNWANTED = tuple(UrlRule(f"^{word}^", "block") for word in UNWANTED_WORDS)
 
 
@@ -94,9 +94,11 @@ def match_urls(urls: DataFrame, url: str, tiers: Sequence[Sequence[UrlRule]], de
         raise ValueError(f"{len(ranked)} rules; at most {MAX_RULES} fit into a query plan")
     host, path = url_parts(F.col(url))
     parts = F.struct(host.alias("host"), path.alias("path"))
-    nothing = F.lit(None).cast("string")
     if not ranked:
-        return urls.withColumn("match", parts.withField("rule", nothing).withField("tier", F.lit(None).cast("int")).withField("verdict", F.lit(default)))
+        none = {"rule": F.lit(None).cast("string"), "tier": F.lit(None).cast("int"), "verdict": F.lit(default)}
+        return urls.withColumn(
+            "match", F.struct(host.alias("host"), path.alias("path"), *(c.alias(name) for name, c in none.items()))
+        )
     rarest = _rarest_tokens(F.concat(host, path), urls, [rule for _, rule in ranked])
     index: dict[str, list[Column]] = {}
     for tier, rule in ranked:
@@ -109,11 +111,11 @@ def match_urls(urls: DataFrame, url: str, tiers: Sequence[Sequence[UrlRule]], de
         )
         index.setdefault(rarest[rule], []).append(entry)
     everywhere = index.pop("", [])
-    posted = F.create_map(*(x for token, rules in index.items() for x in (F.lit(token), F.array(*rules)))) if index else None
 
     place = F.concat(F.col("match.host"), F.col("match.path"))
     tried = []
-    if posted is not None:
+    if index:
+        posted = F.create_map(*(x for token, rules in index.items() for x in (F.lit(token), F.array(*rules))))
         known = F.array_intersect(_tokens(place), F.array(*map(F.lit, index)))
         tried.append(F.flatten(F.transform(known, lambda token: F.element_at(posted, token))))
     if everywhere:
