@@ -43,7 +43,7 @@ class SubwordEncoder:
 
     def _forget(self) -> None:
         self.places: dict[str, int] = {}
-        self.parts: dict[str, list[int]] = {"": []}
+        self.marks: dict[str, list[int]] = {"": []}
         self.ids = np.zeros(0, np.int32)
         self.offsets = np.zeros(1, np.int64)
 
@@ -55,16 +55,13 @@ class SubwordEncoder:
 
     def _letters(self, letters: str) -> list[int]:
         """Ids of a lower-case word straight from the merge rules, as nothing is left to normalise or split."""
-        ids = self.parts.get(letters)
-        if ids is None:
-            written = letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-            ids = self.parts[letters] = [token.id for token in self.tokenizer.model.tokenize(written)]
-        return ids
+        written = letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return [token.id for token in self.tokenizer.model.tokenize(written)]
 
     def _marks(self, marks: str) -> list[int]:
-        ids = self.parts.get(marks)
+        ids = self.marks.get(marks)
         if ids is None:
-            ids = self.parts[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
+            ids = self.marks[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
         return ids
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
