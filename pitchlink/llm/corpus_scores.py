@@ -20,17 +20,23 @@ from pitchlink.sources.store import TableStore
 
 #: Words that make up at least one in so many training words are looked up in memory. There cannot
 #: be more of them than this number. The others are joined.
-FREQUENT = 200_000
+FREQUENT = 1_000_000
 ADDED = 0.1
 #: Share of known words in the probability of a word; spelling has the rest.
 KNOWN_SHARE = 0.7
 #: Log10 probability of spelling a word that the tokenizer drops.
 DROPPED = -6.0
-SCORES = "struct<n_tokens:long,n_known:long,base:double,score:double,rare:array<struct<word:string,log:double,each:double>>>"
+RARE = "array<struct<word:string,log:float,each:float>>"
+SCORES = f"struct<n_tokens:long,n_known:long,base:double,score:double,rare:{RARE}>"
 
 
 def score_corpus(
-    spark: SparkSession, docs: DataFrame, training: str, key: str = "doc_id", text: str = "text", tokenizer: str | None = None
+    spark: SparkSession,
+    docs: DataFrame,
+    training: str,
+    key: str = "doc_id",
+    text: str = "text",
+    tokenizer: str | None = None,
 ) -> DataFrame:
     """Score every text with models learned from the rows where the boolean ``training`` is true.
 
@@ -83,14 +89,19 @@ def score_corpus(
             columns[3] += (sum_by_text(logs, split.offsets) + by_id[at_end]).tolist()
             rare = np.flatnonzero(~common)
             words = pa.StructArray.from_arrays(
-                [split.distinct.take(pa.array(split.codes[rare])).cast(pa.string()), pa.array(spelled[rare]), pa.array(each[rare])],
+                [
+                    split.distinct.take(pa.array(split.codes[rare])).cast(pa.string()),
+                    pa.array(spelled[rare].astype(np.float32)),
+                    pa.array(each[rare].astype(np.float32)),
+                ],
                 ["word", "log", "each"],
             )
             bounds = np.searchsorted(rare, split.offsets).astype(np.int32)
             rare_words.append(pa.ListArray.from_arrays(pa.array(bounds), words))
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
         whole = [pa.array(c, k) for c, k in zip(columns, kinds)]
-        return pa.StructArray.from_arrays([*whole, pa.concat_arrays(rare_words)], ["n_tokens", "n_known", "base", "score", "rare"])
+        fields = ["n_tokens", "n_known", "base", "score", "rare"]
+        return pa.StructArray.from_arrays([*whole, pa.concat_arrays(rare_words)], fields)
 
     def mixed(n: np.ndarray, each: np.ndarray, spelled: np.ndarray) -> np.ndarray:
         return np.log10(KNOWN_SHARE * n * 10.0**each + (1 - KNOWN_SHARE) * 10.0**spelled)
@@ -100,7 +111,7 @@ def score_corpus(
     rare = scored.select("row", F.inline("s.rare")).join(words, "word", "left")
     base = F.log10((F.coalesce("n", F.lit(0)) + ADDED) / smoothed)
     # Very long words are too improbable for a double, so unknown words keep to logarithms.
-    power = lambda log: F.pow(F.lit(10.0), log)
+    power = lambda log: F.pow(F.lit(10.0), F.col(log).cast("double"))
     known = F.log10(KNOWN_SHARE * F.col("n") * power("each") + (1 - KNOWN_SHARE) * power("log"))
     log = F.coalesce(known, F.col("log") + float(np.log10(1 - KNOWN_SHARE)))
     rest = rare.groupBy("row").agg(F.sum(base).alias("rest"), F.sum(log).alias("rest_score"), F.count("n").alias("known"))
