@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlink.llm.words import Words, letters_and_digits, slices, split_words
+from pitchlink.llm.words import Words, letters_and_digits, ragged_take, slices, split_words, sum_by_text
 from pitchlink.operators.components import connected_components
 from pitchlink.sources.store import TableStore
 
@@ -27,6 +27,8 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 #: Sketches per text. Two texts that share half of their word runs miss all of them once in 300 times.
 SKETCHES = 20
+#: Words of the texts that are compared with each other in one piece, about.
+BLOCK_WORDS = 200_000
 #: Size of the bitmap that keeps texts without any candidate from being moved.
 FILTER_BITS = 1 << 24
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -138,16 +140,92 @@ def _aligned(one: pa.Array, two: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def _candidates(unique: DataFrame) -> DataFrame:
-    """Pairs ``(row, other)``: each text with the first and the last one of every sketch it shares.
+def _nearest(shared: DataFrame) -> DataFrame:
+    """Pairs ``(row, other)``: each text with the one it is most likely to be grouped with.
 
-    A sketch shared by any number of texts gives two pairs per text, never all pairs.
+    Of each sketch's texts, the one whose sketches are the most widespread stands for them, as the
+    original of many copies does. A text meets the one that stands for most of its sketches.
     """
-    posted = unique.select("row", F.explode("sketches").alias("sketch"))
-    ends = posted.groupBy("sketch").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last")
-    met = posted.join(ends, "sketch").select("row", F.explode(F.array("first", "last")).alias("other"))
-    ordered = F.greatest("row", "other").alias("row"), F.least("row", "other").alias("other")
-    return met.where("row != other").select(*ordered).distinct()
+    spread = shared.groupBy("row").agg(F.sum(F.ceil(F.log2("n"))).alias("spread"))
+    central = shared.join(spread, "row").groupBy("sketch").agg(F.max(F.struct("spread", "row"))["row"].alias("other"))
+    met = shared.join(central, "sketch").where("row != other").groupBy("row", "other").agg(F.count("*").alias("n"))
+    return met.groupBy("row").agg(F.max(F.struct("n", "other"))["other"].alias("other"))
+
+
+def _links_between_groups(members: pa.Table) -> pa.Table:
+    """Similar texts of different groups among those that share a sketch, one link for each two groups.
+
+    Where the texts are of two blocks, only pairs across them are compared. A pair that shares several
+    sketches is left to the first. Similar texts have most words in common, so they share one of the few
+    words that are the rarest here in each: only such pairs are looked at, and aligned if enough words agree.
+    """
+    split = _split(members["value"].combine_chunks())
+    rows, blocks = members["row"].to_numpy(), members["block"].to_numpy()
+    labels = np.unique(members["group"].to_numpy(), return_inverse=True)[1]
+    sketches = members["sketches"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCHES)
+    here = int((sketches[0] == members["sketch"][0].as_py()).argmax())
+    across = blocks.min() < blocks.max()
+    counts, owners, offsets = split.counts, split.owners, split.offsets
+    allowed = (counts * (1 - SIMILARITY) + 1e-9).astype(np.int64)
+
+    # The second "the" of a text is another token than the first, so that common tokens count common words.
+    codes = split.codes.astype(np.int64)
+    order = np.lexsort((codes, owners))
+    place = np.arange(len(order))
+    begins = np.append(True, (np.diff(codes[order]) != 0) | (np.diff(owners[order]) != 0))
+    occurrence = place - np.maximum.accumulate(np.where(begins, place, 0))
+    marked = codes[order] * (int(occurrence.max()) + 1) + occurrence
+    _, tokens, spread = np.unique(marked, return_inverse=True, return_counts=True)
+    tokens = tokens[np.lexsort((tokens, spread[tokens], owners))]
+    rare = place - offsets[owners] <= allowed[owners]
+    by_token = np.argsort(tokens[rare], kind="stable")
+    holders = owners[rare][by_token]
+    bounds = np.searchsorted(tokens[rare][by_token], np.arange(len(spread) + 1))
+
+    links: list[tuple[int, int]] = []
+    common = np.zeros(len(spread), bool)
+    for i in range(len(rows)):
+        own = tokens[offsets[i] : offsets[i + 1]]
+        met = np.unique(ragged_take(holders, bounds, own[: allowed[i] + 1])[0])
+        met = met[(met > i) & (labels[met] != labels[i])]
+        if across:
+            met = met[blocks[met] != blocks[i]]
+        met = met[np.abs(counts[met] - counts[i]) <= np.maximum(allowed[met], allowed[i])]
+        met = met[(sketches[met] == sketches[i]).argmax(axis=1) == here]
+        if not len(met):
+            continue
+        common[own] = True
+        held, ends = ragged_take(tokens, offsets, met)
+        differing = np.maximum(counts[met], counts[i]) - sum_by_text(common[held], np.append(0, ends))
+        common[own] = False
+        for at in np.argsort(differing, kind="stable"):
+            j = met[at]
+            if differing[at] > max(allowed[i], allowed[j]):
+                break
+            one, two = (codes[offsets[k] : offsets[k + 1]].tolist() for k in (i, j))
+            if labels[i] != labels[j] and similar(one, two):
+                links.append((rows[i], rows[j]))
+                labels[labels == labels[j]] = labels[i]
+    return pa.table({name: pa.array([link[k] for link in links], pa.int64()) for k, name in enumerate(("row", "other"))})
+
+
+def _remaining_links(shared: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between the ``groups`` that still share a sketch, from all pairs of their texts.
+
+    The texts of a sketch are dealt into blocks of bounded size, and each two blocks are one piece of
+    work, so that a widespread sketch is spread over many tasks.
+    """
+    grouped = shared.join(groups.withColumnRenamed("node", "row"), "row", "left")
+    grouped = grouped.select("sketch", "row", "words", F.coalesce("component", "row").alias("group"))
+    sizes = F.ceil(F.sum("words") / BLOCK_WORDS).cast("int").alias("blocks")
+    mixed = grouped.groupBy("sketch").agg(F.min("group").alias("least"), F.max("group").alias("most"), sizes)
+    members = grouped.join(mixed.where("least < most").select("sketch", "blocks"), "sketch")
+    members = members.withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
+    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with")
+    members = members.select("sketch", "row", "group", "block", others)
+    members = members.withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")}).drop("with")
+    pieces = members.join(texts, "row").groupBy("sketch", "low", "high")
+    return pieces.applyInArrow(_links_between_groups, "row long, other long")
 
 
 def _likely_in(rows: DataFrame, needed: DataFrame) -> DataFrame:
@@ -183,8 +261,9 @@ def group_near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "tex
     always in one group; null, empty and wordless texts are all equal. Groups are closed: texts that
     are each similar to a third one share its group. Rows may repeat and may have any other columns.
 
-    Of the candidates, each text is first aligned with one other. The remaining pairs are aligned only
-    where they could still join two groups, so a large group of copies costs one alignment per text.
+    Each text is first aligned with one other that shares a sketch. All other pairs that share one are
+    then compared where they could still join two groups, so a large group of copies costs about one
+    alignment per text.
     """
     store = TableStore.for_run(spark)
     sketch = F.arrow_udf(sketch_texts, "struct<words:int,fingerprint:binary,sketches:array<long>>")
@@ -195,20 +274,18 @@ def group_near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "tex
 
     prints = rows.select("row", F.col("sketch.fingerprint").alias("fingerprint"))
     firsts = prints.groupBy("fingerprint").agg(F.min("row").alias("first"))
-    unique = rows.select("row", "sketch.sketches").where(F.size("sketches") > 0)
+    unique = rows.select("row", "sketch.words", "sketch.sketches").where(F.size("sketches") > 0)
     unique = unique.join(firsts.select(F.col("first").alias("row")), "row", "left_semi")
-    pairs = store.save(_candidates(unique), "pairs")
-    needed = store.save(pairs.select("row").union(pairs.select("other")).distinct(), "needed")
-    texts = _likely_in(rows.select("row", F.col("doc")[text].alias("value")), needed)
+    posted = unique.select("row", "words", F.explode("sketches").alias("sketch"))
+    sizes = posted.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
+    shared = store.save(posted.join(sizes, "sketch"), "shared")
+    needed = store.save(shared.select("row").distinct(), "needed")
+    texts = _likely_in(rows.select("row", F.col("doc")[text].alias("value"), "sketch.sketches"), needed)
     texts = store.save(texts.join(needed, "row", "left_semi"), "texts")
 
-    nearest = pairs.groupBy("row").agg(F.min("other").alias("other"))
-    links = store.save(_confirmed(nearest, texts), "links")
+    links = store.save(_confirmed(_nearest(shared), texts), "links")
     groups = store.save(connected_components(links, "row", "other", store, "first_groups"), "first_group")
-    own = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
-    apart = pairs.join(own("row"), "row", "left").join(own("other"), "other", "left")
-    apart = apart.where(F.coalesce("row_group", "row") != F.coalesce("other_group", "other")).select("row", "other")
-    more = _confirmed(apart.join(nearest, ["row", "other"], "left_anti"), texts)
+    more = _remaining_links(shared, groups, texts)
     groups = connected_components(links.union(more), "row", "other", store, "groups")
 
     found = firsts.join(groups, F.col("first") == F.col("node"), "left")

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pitchlink.llm import near_duplicates
 from pitchlink.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, similar
 from tests.llm.odd_documents import no_documents, odd_documents
 
@@ -57,6 +59,40 @@ def test_groups_equal_all_pairs(spark):
     assert expected == {frozenset(i for i in groups if groups[i] == g) for g in groups.values()}
 
 
+def grouped(spark, texts):
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string").repartition(5)
+    groups = {r["doc_id"]: r["group"] for r in group_near_duplicates(spark, rows).select("doc.doc_id", "group").collect()}
+    return {frozenset(i for i in groups if groups[i] == g) for g in groups.values()}
+
+
+@pytest.mark.parametrize("block_words", [near_duplicates.BLOCK_WORDS, 4_000])
+def test_copies_with_a_passage_of_their_own_join_the_original(spark, monkeypatch, block_words):
+    """Each copy is similar to the original alone, which is neither the first nor the last text."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_WORDS", block_words)
+    draw = random.Random(2)
+    original = [f"w{i}" for i in range(100)]
+    texts = []
+    for copy in range(150):
+        at = draw.randrange(101)
+        texts.append(original[:at] + [f"own{copy}x{i}" for i in range(18)] + original[at:])
+    texts.insert(70, original)
+    assert grouped(spark, texts) == {frozenset(range(len(texts)))}
+
+
+@pytest.mark.parametrize("block_words", [near_duplicates.BLOCK_WORDS, 4_000])
+def test_near_copies_are_found_among_pages_of_one_template(spark, monkeypatch, block_words):
+    monkeypatch.setattr(near_duplicates, "BLOCK_WORDS", block_words)
+    draw = random.Random(3)
+    template = [f"t{i}" for i in range(78)]
+    texts = []
+    for page in range(100):
+        own = [f"p{page}x{i}" for i in range(22)]
+        texts += [template + own, template + edited(draw, own, 2)]
+    order = draw.sample(range(len(texts)), len(texts))
+    pairs = {frozenset((order.index(i), order.index(i + 1))) for i in range(0, len(texts), 2)}
+    assert grouped(spark, [texts[i] for i in order]) == pairs
+
+
 def test_odd_documents(spark):
     docs = odd_documents(spark, ["a b", "A b!", "a c"])
     kept = drop_near_duplicates(spark, docs)
