@@ -18,6 +18,7 @@ from pitchlink.llm import (
     packing,
     quality,
     secret_scan,
+    token_counts,
     toxicity,
     url_rules,
 )
@@ -34,6 +35,8 @@ SITE_RULES = (
 TOXIC_SCORE = 0.3
 #: Documents with this score or more are kept for training.
 GOOD_SCORE = 0.5
+#: Longest document, in tokens, that fits one context window.
+CONTEXT_TOKENS = 1024
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -148,3 +151,12 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
         "match.verdict",
         F.when(F.col("match.tier") > 0, F.col("match.rule")).alias("pattern"),
     )
+
+
+def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a context window."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    counted = docs.select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), token_counts.count_tokens(docs["text"]).alias("n_tokens")
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
