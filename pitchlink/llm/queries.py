@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlink.llm import (
+    centroid_clusters,
     corpus_scores,
     decontamination,
     language_id,
@@ -18,6 +19,7 @@ from pitchlink.llm import (
     packing,
     quality,
     secret_scan,
+    source_divergence,
     token_counts,
     toxicity,
     url_rules,
@@ -160,3 +162,14 @@ def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), token_counts.count_tokens(docs["text"]).alias("n_tokens")
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def source_word_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and the 50 words typical of each."""
+    return source_divergence.source_divergence(spark, _table(spark, source_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of each embedding among eight, and how tight the clusters are."""
+    found = centroid_clusters.cluster_vectors(spark, _table(spark, source_dir, "embeddings"), "vec_id", "embedding")
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")

@@ -28,7 +28,7 @@ LEAST_DOCUMENTS = 30
 #: What is added to each count, and what all shares of a source add up to, roughly.
 ADDED, WHOLE = 5, 1_000_000_000
 #: Terms and sources of one block of the matrix.
-BLOCK_TERMS, BLOCK_SOURCES = 4096, 256
+BLOCK_TERMS, BLOCK_SOURCES = 1024, 256
 #: Sources and terms of one leaf of a tree.
 LEAF_SOURCES, LEAF_TERMS = 8, 64
 COUNTS = "lang string, source string, term string, n long, docs long"
@@ -45,7 +45,7 @@ def split_terms(texts: pa.Array) -> Words:
 
 def _slice_counts(texts: pa.Array, groups: pa.Table) -> pa.Table:
     """Occurrences of each term per group, and the documents that hold it, for one slice of texts."""
-    words, n_terms = split_terms(texts), 0
+    words = split_terms(texts)
     n_terms = max(1, len(words.distinct))
     pairs, n = np.unique(words.owners * n_terms + words.codes, return_counts=True)
     owners, codes = np.divmod(pairs, n_terms)
@@ -117,7 +117,8 @@ class ShareTree:
     def distances(self) -> np.ndarray:
         """Sum of absolute differences of each pair of rows; only entries above the diagonal are complete."""
         self.sums = np.zeros((self.sources, self.sources), np.int64)
-        self._compare(len(self.filled) - 1, 0, 0, 0)
+        if self.terms:
+            self._compare(len(self.filled) - 1, 0, 0, 0)
         return self.sums
 
     def _compare(self, level: int, a: int, b: int, term: int) -> None:
@@ -147,21 +148,18 @@ def _block_distances(block: pd.DataFrame) -> pd.DataFrame:
     listed = block[block["term"].isna()].sort_values(["part", "source"])
     used = block[block["term"].notna()]
     # Terms of the same few sources lie side by side, which leaves more quadrants empty.
-    row = used["source"].map({source: i for i, source in enumerate(listed["source"])}).to_numpy()
+    row = used["source"].map({source: i for i, source in enumerate(listed["source"])}).to_numpy(np.int64)
     by_term = pd.DataFrame({"term": used["term"].to_numpy(), "row": row}).groupby("term")["row"].agg(["size", "sum"])
     column = used["term"].map({t: i for i, t in enumerate(by_term.sort_values(["size", "sum"], ascending=False).index)})
     shares = np.zeros((len(listed), len(by_term)), np.int64)
-    shares[row, column.to_numpy()] = used["share"]
+    shares[row, column.to_numpy(np.int64)] = used["share"]
+    sums = ShareTree(shares, listed["share"].to_numpy(np.int64)).distances()
     names, part = listed["source"].to_numpy(), listed["part"].to_numpy()
-    out = {"lang": [], "source": [], "other": [], "value": []}
-    if len(by_term):
-        sums = ShareTree(shares, listed["share"].to_numpy(np.int64)).distances()
-        i, j = np.triu_indices(len(listed), 1)
-        # A block of two parts compares sources across them only; each part alone has its own block.
-        across = (part[i] != part[j]) | (part[0] == part[-1])
-        i, j = i[across], j[across]
-        out = {"lang": block["lang"].iloc[0], "source": names[i], "other": names[j], "value": sums[i, j]}
-    return pd.DataFrame(out)
+    i, j = np.triu_indices(len(listed), 1)
+    # A block of two parts compares sources across them only; each part alone has its own block.
+    across = (part[i] != part[j]) | (block["low"].iloc[0] == block["high"].iloc[0])
+    i, j = i[across], j[across]
+    return pd.DataFrame({"lang": block["lang"].iloc[0], "source": names[i], "other": names[j], "value": sums[i, j]})
 
 
 def _source_distances(counts: DataFrame, groups: DataFrame) -> DataFrame:
@@ -178,9 +176,9 @@ def _source_distances(counts: DataFrame, groups: DataFrame) -> DataFrame:
     )
     used = counts.withColumn("block", F.pmod(F.xxhash64("term"), F.col("n_blocks")).cast("int"))
     listed = groups.withColumns({"block": F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)), "term": F.lit(None).cast("string")})
-    columns = ["lang", "source", part.alias("part"), "block", "term", F.explode(meetings).alias("meeting")]
+    columns = ["lang", "source", part.alias("part"), "block", "term", F.inline(meetings)]
     rows = used.select(*columns, "share").unionByName(listed.select(*columns, F.col("unused").alias("share")))
-    blocks = rows.groupBy("lang", "block", "meeting")
+    blocks = rows.groupBy("lang", "block", "low", "high")
     partial = blocks.applyInPandas(_block_distances, "lang string, source string, other string, value long")
     return partial.groupBy("lang", "source", "other").agg(F.sum("value").alias("value"))
 
@@ -210,7 +208,7 @@ def source_divergence(
     filled = found.join(sources_of, "lang").fillna(0, ["total", "n_terms", "lang_total"])
     groups = filled.withColumns(
         {
-            "unused": _share(F.lit(0), F.col("total"), F.col("n_terms")),
+            "unused": F.coalesce(_share(F.lit(0), F.col("total"), F.col("n_terms")), F.lit(0)),
             "n_blocks": F.ceil(F.greatest("n_terms", F.lit(1)) / BLOCK_TERMS).cast("int"),
             "n_parts": F.ceil(F.col("n_sources") / BLOCK_SOURCES).cast("int"),
         }
@@ -218,12 +216,9 @@ def source_divergence(
     groups = store.save(groups, "sources")
     shares = counts.join(groups, ["lang", "source"]).withColumn("share", _share(F.col("n"), F.col("total"), F.col("n_terms")))
 
-    one_way = _source_distances(shares, groups.where("n_terms > 0"))
-    both_ways = one_way.unionByName(one_way.select("lang", F.col("other").alias("source"), F.col("source").alias("other"), "value"))
-    without_terms = groups.where("n_terms = 0").select("lang", "source")
-    others = without_terms.withColumnRenamed("source", "other")
-    idle = without_terms.join(others, "lang").where("source != other").withColumn("value", F.lit(0).cast("long"))
-    pairs = both_ways.unionByName(idle).withColumnRenamed("other", "item")
+    ends = F.array(F.struct("source", F.col("other").alias("item")), F.struct(F.col("other").alias("source"), F.col("source").alias("item")))
+    one_way = _source_distances(shares, groups)
+    pairs = one_way.select("lang", F.explode(ends).alias("ends"), "value").select("lang", "ends.*", "value")
 
     in_language = by_term.withColumnRenamed("n", "lang_n")
     own = shares.join(in_language, ["lang", "term"])
