@@ -151,7 +151,8 @@ def _block_distances(block: pd.DataFrame) -> pd.DataFrame:
     row = used["source"].map({source: i for i, source in enumerate(listed["source"])}).to_numpy(np.int64)
     by_term = pd.DataFrame({"term": used["term"].to_numpy(), "row": row}).groupby("term")["row"].agg(["size", "sum"])
     column = used["term"].map({t: i for i, t in enumerate(by_term.sort_values(["size", "sum"], ascending=False).index)})
-    shares = np.zeros((len(listed), len(by_term)), np.int64)
+    # The other terms of the block are used by none of these sources.
+    shares = np.zeros((len(listed), block["block_terms"].max()), np.int64)
     shares[row, column.to_numpy(np.int64)] = used["share"]
     sums = ShareTree(shares, listed["share"].to_numpy(np.int64)).distances()
     names, part = listed["source"].to_numpy(), listed["part"].to_numpy()
@@ -162,7 +163,7 @@ def _block_distances(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"lang": block["lang"].iloc[0], "source": names[i], "other": names[j], "value": sums[i, j]})
 
 
-def _source_distances(counts: DataFrame, groups: DataFrame) -> DataFrame:
+def _source_distances(counts: DataFrame, groups: DataFrame, terms: DataFrame) -> DataFrame:
     """``lang, source, other, value`` of each pair of sources, in one direction.
 
     A block covers some terms and one or two parts of the sources, so its size is bounded however many
@@ -174,9 +175,12 @@ def _source_distances(counts: DataFrame, groups: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.col("n_parts") - 1),
         lambda other: F.struct(F.least(other, part).alias("low"), F.greatest(other, part).alias("high")),
     )
-    used = counts.withColumn("block", F.pmod(F.xxhash64("term"), F.col("n_blocks")).cast("int"))
-    listed = groups.withColumns({"block": F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)), "term": F.lit(None).cast("string")})
-    columns = ["lang", "source", part.alias("part"), "block", "term", F.inline(meetings)]
+    block = F.pmod(F.xxhash64("term"), F.col("n_blocks")).cast("int")
+    used = counts.withColumns({"block": block, "block_terms": F.lit(0).cast("long")})
+    in_block = terms.groupBy("lang", block.alias("block")).agg(F.count(F.lit(1)).alias("block_terms"))
+    every_block = groups.withColumns({"block": F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)), "term": F.lit(None).cast("string")})
+    listed = every_block.join(in_block, ["lang", "block"], "left").fillna(0, ["block_terms"])
+    columns = ["lang", "source", part.alias("part"), "block", "block_terms", "term", F.inline(meetings)]
     rows = used.select(*columns, "share").unionByName(listed.select(*columns, F.col("unused").alias("share")))
     blocks = rows.groupBy("lang", "block", "low", "high")
     partial = blocks.applyInPandas(_block_distances, "lang string, source string, other string, value long")
@@ -202,14 +206,17 @@ def source_divergence(
     counts = store.save(term_counts(docs, least_documents), "term_counts")
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     by_term = counts.groupBy("lang", "term").agg(F.sum("n").alias("n"))
-    languages = by_term.groupBy("lang").agg(F.count(F.lit(1)).alias("n_terms"), F.sum("n").alias("lang_total"))
+    languages = by_term.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("n_terms"),
+        F.sum("n").alias("lang_total"),
+        F.ceil(F.count(F.lit(1)) / BLOCK_TERMS).cast("int").alias("n_blocks"),
+    )
     found = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(languages, "lang", "left")
     sources_of = found.groupBy("lang").agg(F.count(F.lit(1)).alias("n_sources"))
-    filled = found.join(sources_of, "lang").fillna(0, ["total", "n_terms", "lang_total"])
+    filled = found.join(sources_of, "lang").fillna(0, ["total", "n_terms", "lang_total"]).fillna(1, ["n_blocks"])
     groups = filled.withColumns(
         {
             "unused": F.coalesce(_share(F.lit(0), F.col("total"), F.col("n_terms")), F.lit(0)),
-            "n_blocks": F.ceil(F.greatest("n_terms", F.lit(1)) / BLOCK_TERMS).cast("int"),
             "n_parts": F.ceil(F.col("n_sources") / BLOCK_SOURCES).cast("int"),
         }
     )
@@ -217,7 +224,7 @@ def source_divergence(
     shares = counts.join(groups, ["lang", "source"]).withColumn("share", _share(F.col("n"), F.col("total"), F.col("n_terms")))
 
     ends = F.array(F.struct("source", F.col("other").alias("item")), F.struct(F.col("other").alias("source"), F.col("source").alias("item")))
-    one_way = _source_distances(shares, groups)
+    one_way = _source_distances(shares, groups, by_term.join(languages, "lang"))
     pairs = one_way.select("lang", F.explode(ends).alias("ends"), "value").select("lang", "ends.*", "value")
 
     in_language = by_term.withColumnRenamed("n", "lang_n")

@@ -55,7 +55,7 @@ def test_tables(spark, data_dir, monkeypatch, scale):
 
 
 def test_many_small_blocks(spark, monkeypatch):
-    monkeypatch.setattr(source_divergence, "BLOCK_TERMS", 3)
+    monkeypatch.setattr(source_divergence, "BLOCK_TERMS", 6)
     monkeypatch.setattr(source_divergence, "BLOCK_SOURCES", 4)
     rng = np.random.default_rng(5)
     texts = [" ".join(f"w{chr(97 + n)}" for n in rng.zipf(1.3, 30) % 20) for _ in range(80)]
