@@ -19,10 +19,25 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlink.operators.changes import table_changes
 from pitchlink.operators.dedupe import distinct_rows
 from pitchlink.operators.merge import KeyedTable
 from pitchlink.operators.sketches import approx_distinct_by, approx_median_by, top_by_sum
-from pitchlink.plans import analytics, audits, linkage, prepare, profiles, quality, reports, scoring, transfers
+from pitchlink.plans import (
+    analytics,
+    audits,
+    chances,
+    linkage,
+    near_names,
+    prepare,
+    profiles,
+    quality,
+    reports,
+    scoring,
+    seasons,
+    streaks,
+    transfers,
+)
 from pitchlink.plans import summary as summary_plan
 from pitchlink.plans.football import FootballRun
 from pitchlink.plans.summary import SUMMARY_COLUMNS
@@ -119,6 +134,13 @@ def link_cascade(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) ->
     return FootballRun(spark, source_dir, **kept).cascade.run(store_unions=True)
 
 
+def near_name_links(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> DataFrame:
+    """Round 5: players and ids of one team, still free, whose surnames are at most two edits apart; stored."""
+    run = FootballRun(spark, source_dir, **kept)
+    players = near_names.own_teams(run.prepared_events)
+    return run.store.save(near_names.near_name_links(players, run.roster_keys, run.links), "match_near_name")
+
+
 # Totals and summary.
 
 
@@ -139,6 +161,36 @@ def player_summary(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -
     return FootballRun(spark, source_dir, **kept).summary
 
 
+def season_summary(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> DataFrame:
+    """Goals and games per roster id and season, beside the club, money and ratings of that season; stored."""
+    run = FootballRun(spark, source_dir, **kept)
+    totals = seasons.season_totals(run.prepared_events, run.games)
+    return run.store.save(seasons.season_summary(totals, run.read("roster_snapshots")), "season_summary")
+
+
+def summary_changes(
+    spark: SparkSession, source_dir: str, since: str = "2016-08-01 00:00:00", **kept: Unpack[Kept]
+) -> DataFrame:
+    """Summary rows that the events delivered from ``since`` on add, remove or change.
+
+    The summary before is built from the earlier events alone, linkage included, as a new namesake can
+    undo a link. Its tables are kept in a store of their own, named for that time.
+    """
+    after = FootballRun(spark, source_dir, **kept)
+    earlier = TableStore(spark, after.store.path(f"before_{crc32(since.encode()):08x}"))
+    before = FootballRun(spark, source_dir, store=earlier, resume=after.resume, arrived_before=since)
+    found = table_changes(before.summary, after.summary, ["player", "id"], ["sum_goals", "num_of_games", "max_date"])
+    return found.select(
+        "player",
+        "id",
+        "change",
+        F.col("before.sum_goals").alias("goals_before"),
+        F.col("before.num_of_games").alias("games_before"),
+        F.col("after.sum_goals").alias("goals_after"),
+        F.col("after.num_of_games").alias("games_after"),
+    )
+
+
 def summary_from_csv(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> DataFrame:
     """The player summary from delimited inputs: ``roster.csv``, ``games.csv`` and
     ``match_events.csv`` under ``source_dir`` (single files or folders of parts), each with a
@@ -358,6 +410,13 @@ def player_season_goals(spark: SparkSession, source_dir: str, **kept: Unpack[Kep
     return summary_plan.player_season_totals(run.counted, run.cascade.unscoped(), run.cascade.scoped())
 
 
+def scoring_streaks(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> DataFrame:
+    """Each linked player's longest series of consecutive games with a goal."""
+    run = FootballRun(spark, source_dir, **kept)
+    games = summary_plan.linked_games(run.counted, run.cascade.unscoped(), run.cascade.scoped())
+    return streaks.scoring_streaks(games)
+
+
 def goals_by_bodypart_and_foot(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> DataFrame:
     run = FootballRun(spark, source_dir, **kept)
     return profiles.goals_by_bodypart_and_foot(
@@ -558,6 +617,32 @@ def learned_link_scores(spark: SparkSession, source_dir: str, **kept: Unpack[Kep
     return run.store.save(scores, "learned_link_scores")
 
 
+def learned_links(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> DataFrame:
+    """The event player that each roster id most likely is, by a model trained on the reviews; stored.
+
+    Pairs that share a name key are considered, and those of one team with nearly equal names.
+    """
+    run = FootballRun(spark, source_dir, **kept)
+    return run.store.save(learned_links_from(run, run.read("link_labels")), "learned_links")
+
+
+def learned_links_from(run: FootballRun, labels: DataFrame) -> DataFrame:
+    """The learned links of a run, from the given reviews."""
+    near = near_names.near_name_pairs(near_names.own_teams(run.prepared_events), run.roster_keys)
+    candidates = audits.candidate_pairs(run.event_keys, run.roster_keys).select("player", "id")
+    candidates = candidates.unionByName(near.select("player", "id"))
+    return scoring.learned_links(labels, candidates, run.event_keys, run.roster_keys, run.store)
+
+
+def expected_goals(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> DataFrame:
+    """How likely each shot was to be a goal; also stores goals and expected goals per player."""
+    run = FootballRun(spark, source_dir, **kept)
+    shots = run.store.save(chances.shots(run.raw_events), "shots")
+    scored = run.store.save(chances.expected_goals(shots, shots), "expected_goals")
+    run.store.save(chances.goals_against_chances(scored), "expected_goals_by_player")
+    return scored
+
+
 def goals_rating_regression(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> DataFrame:
     """Least-squares coefficients of goals per game on the 34 ratings."""
     return scoring.goals_rating_regression(spark, FootballRun(spark, source_dir, **kept).summary)

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,3 +100,46 @@ def fit_and_score(
         .withColumn("score", vector_to_array(F.col("__prob"))[1])
         .drop("__features", "__prob", "rawPrediction", "prediction")
     )
+
+
+def category_probabilities(counts: DataFrame, wanted: DataFrame, columns: Sequence[str], n: str, hits: str) -> DataFrame:
+    """The probability of a hit for each combination of categories in ``wanted``, as column ``probability``.
+
+    ``counts`` has a row per combination seen, with its cases ``n`` and their ``hits``; there must be both
+    hits and misses. ``columns`` are strings without nulls. A logistic regression on the single categories
+    gives a broad estimate for every combination, which its own cases then correct: the less combinations
+    differ from the broad estimates beyond chance, the more cases it takes. A category that ``counts``
+    lacks changes nothing. The models read combinations only, however many cases they stand for.
+    """
+    outcome = lambda hit, cases: F.struct(F.lit(hit).alias("hit"), cases.cast("double").alias("cases"))
+    both = F.array(outcome(1.0, F.col(hits)), outcome(0.0, F.col(n) - F.col(hits)))
+    train = counts.select(*columns, F.inline(both)).where("cases > 0")
+    all_cases = counts.agg(F.sum(n)).first()[0]
+    coded, single = [f"__{c}_code" for c in columns], [f"__{c}_is" for c in columns]
+    stages = [
+        StringIndexer(inputCols=list(columns), outputCols=coded, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=coded, outputCols=single, handleInvalid="keep"),
+        VectorAssembler(inputCols=single, outputCol="__features"),
+        # The penalty amounts to log odds that spread by about 1 between categories, whatever their size.
+        LogisticRegression(
+            featuresCol="__features",
+            labelCol="hit",
+            weightCol="cases",
+            regParam=1 / all_cases,
+            standardization=False,
+            maxIter=200,
+            probabilityCol="__prob",
+        ),
+    ]
+    combinations = wanted.select(*columns).unionByName(counts.select(*columns)).distinct()
+    broad = Pipeline(stages=stages).fit(train).transform(combinations).select(*columns, vector_to_array("__prob")[1].alias("__p"))
+    own = broad.join(counts.select(*columns, F.col(n).alias("__n"), F.col(hits).alias("__hits")), list(columns), "left")
+    own = own.fillna(0, ["__n", "__hits"])
+    # Squared errors of combinations of n cases grow with n by chance, and with n squared if they truly differ.
+    error = (F.col("__hits") - F.col("__n") * F.col("__p")) ** 2 / (F.col("__p") * (1 - F.col("__p")))
+    excess, pairs = own.agg(F.sum(error - F.col("__n")), F.sum(F.col("__n") * (F.col("__n") - 1.0))).first()
+    alike = min(max(excess / pairs if pairs else 0.0, 0.0), 1.0)
+    # The share of its own rate that a combination is judged by.
+    trust = F.col("__n") * alike / (1 + (F.col("__n") - 1) * alike) if alike else F.lit(0.0)
+    rate = F.coalesce(F.try_divide(F.col("__hits"), F.col("__n")), F.col("__p"))
+    return own.select(*columns, (F.col("__p") + trust * (rate - F.col("__p"))).alias("probability"))

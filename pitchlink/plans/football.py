@@ -13,6 +13,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchlink.plans import linkage, prepare, reports, summary
 from pitchlink.sources.readers import read_source
@@ -34,12 +35,14 @@ class FootballRun:
         store: TableStore | None = None,
         fmt: str = "parquet",
         resume: bool = False,
+        arrived_before: str | None = None,
     ):
         self.spark = spark
         self.source_dir = source_dir
         self.fmt = fmt
         self.store = store or TableStore.for_run(spark)
         self.resume = resume
+        self.arrived_before = arrived_before
 
     # Inputs, as delivered.
     def read(self, name: str) -> DataFrame:
@@ -51,7 +54,11 @@ class FootballRun:
 
     @cached_property
     def raw_events(self) -> DataFrame:
-        return self.read("match_events")
+        """The event log; with ``arrived_before``, as it was at that time."""
+        events = self.read("match_events")
+        if self.arrived_before is None:
+            return events
+        return events.where(F.col("ingested_at") < F.lit(self.arrived_before).cast("timestamp"))
 
     @cached_property
     def raw_games(self) -> DataFrame:

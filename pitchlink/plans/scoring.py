@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlink.functions.text import initial_key, ratio, surname_key
 from pitchlink.operators.learn import coefficients_frame, fit_and_score, least_squares
 from pitchlink.sources.schemas import RATINGS
+from pitchlink.sources.store import TableStore
 
 PAIR_FEATURES = (
     "f_exact",
@@ -117,6 +120,55 @@ def learned_link_scores(
     return scored.select("player", "id", "score")
 
 
+def _best_cut(scores: DataFrame, steps: int = 100) -> float:
+    """The score from which pairs should count as links, to agree best with the reviews (largest F1).
+
+    ``scores`` has ``score`` and ``is_match``. Scores are counted in ``steps`` classes, so a fixed number
+    of sums reaches the driver. Without a true pair, only a score of 1 counts.
+    """
+    counted = scores.groupBy(F.floor(F.col("score") * steps).alias("step")).agg(
+        F.sum("is_match").alias("true"), F.count(F.lit(1)).alias("pairs")
+    )
+    classes = {row["step"]: (row["true"], row["pairs"]) for row in counted.collect()}
+    all_true = sum(true for true, _ in classes.values())
+    best, cut, true, pairs = 0.0, 1.0, 0, 0
+    for step in sorted(classes, reverse=True):
+        true, pairs = true + classes[step][0], pairs + classes[step][1]
+        agreement = 2 * true / (pairs + all_true)
+        if agreement > best:
+            best, cut = agreement, step / steps
+    return cut
+
+
+def learned_links(
+    labels: DataFrame, candidates: DataFrame, event_keys: DataFrame, roster_keys: DataFrame, store: TableStore, folds: int = 3
+) -> DataFrame:
+    """``player, id, score``: for each roster id its likeliest event player, if that one is credible.
+
+    ``candidates`` has the pairs to consider. A model trained on the reviews scores them; the least
+    credible score is the one that fits reviews best which the model has not seen, each in its turn being
+    one of ``folds`` parts left out of training. Ties go to the player first in order. Without both true
+    and false reviews there is nothing to learn, and no row.
+    """
+    verdicts = latest_labels(labels)
+    pairs = candidates.select("player", "id").unionByName(verdicts.select("player", "id")).distinct()
+    features = store.save(pair_features(pairs, event_keys, roster_keys), "pair_features")
+    reviewed = features.join(verdicts, ["player", "id"]).withColumns(
+        {"is_match": F.col("is_match").cast("double"), "fold": F.pmod(F.xxhash64("player", "id"), F.lit(folds))}
+    )
+    reviewed = store.save(reviewed, "reviewed_pairs")
+    if reviewed.select("is_match").distinct().count() < 2:
+        return features.select("player", "id", F.lit(0.0).alias("score")).where("false")
+    unseen = [
+        fit_and_score(reviewed.where(F.col("fold") != fold), reviewed.where(F.col("fold") == fold), PAIR_FEATURES, "is_match")
+        for fold in range(folds)
+    ]
+    cut = _best_cut(reduce(DataFrame.unionByName, unseen))
+    scored = fit_and_score(reviewed, features, PAIR_FEATURES, "is_match").where(F.col("score") >= cut)
+    likeliest = F.min_by(F.struct("player", "score"), F.struct(-F.col("score"), "player")).alias("best")
+    return scored.groupBy("id").agg(likeliest).select("best.player", "id", "best.score")
+
+
 def goals_rating_regression(
     spark: SparkSession, summary: DataFrame, above: int = 10, ratings: tuple[str, ...] = tuple(RATINGS)
 ) -> DataFrame:

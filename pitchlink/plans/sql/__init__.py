@@ -25,8 +25,7 @@ def reference_sql(name: str) -> str:
     base = (_HERE / "football_tables.sql").read_text()
     base = "\n".join(line for line in base.splitlines() if not line.startswith("--"))
     src, dst = accent_fold_table()
-    base = base.replace("{FOLD_FROM}", _quote(src)).replace("{FOLD_TO}", _quote(dst))
-    return f"WITH {base.strip()}\n{body}"
+    return f"WITH {base.strip()}\n{body}".replace("{FOLD_FROM}", _quote(src)).replace("{FOLD_TO}", _quote(dst))
 
 
 def available() -> list[str]:

@@ -100,6 +100,15 @@ def player_season_totals(counted: DataFrame, unscoped: DataFrame, scoped: DataFr
     return career.unionByName(club).select("player", "id", "season", "sum_goals", "num_of_games")
 
 
+def linked_games(counted: DataFrame, unscoped: DataFrame, scoped: DataFrame) -> DataFrame:
+    """``player, id, id_odsp, date, goals``: the games behind each summary row, for both kinds of link."""
+    career = counted.join(unscoped.select("player", "id"), "player")
+    club = counted.join(scoped.select("player", "id", F.col("club").alias("event_team")), ["player", "event_team"])
+    columns = ["player", "id", "id_odsp", "date", "goals"]
+    rows = career.select(*columns).unionByName(club.select(*columns))
+    return rows.groupBy("player", "id", "id_odsp").agg(F.max("date").alias("date"), F.sum("goals").alias("goals"))
+
+
 def unmatched_players(counted: DataFrame, summary: DataFrame) -> DataFrame:
     """Counted event players absent from the summary: ``player, sum_goals, max_date``.
 
