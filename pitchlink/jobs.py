@@ -26,6 +26,7 @@ from pitchlink.operators.sketches import approx_distinct_by, approx_median_by, t
 from pitchlink.plans import (
     analytics,
     audits,
+    build_ups,
     chances,
     linkage,
     near_names,
@@ -36,6 +37,7 @@ from pitchlink.plans import (
     scoring,
     seasons,
     streaks,
+    strengths,
     transfers,
 )
 from pitchlink.plans import summary as summary_plan
@@ -45,6 +47,7 @@ from pitchlink.sources.readers import register
 from pitchlink.sources.store import TableStore, save_as_table
 from pitchlink.streaming import jobs as stream_jobs
 from pitchlink.streaming.feeds import source_feed
+from pitchlink.streaming.final_scores import FinalScores
 
 
 class Kept(TypedDict, total=False):
@@ -345,6 +348,12 @@ def assist_pairs(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) ->
     return analytics.assist_pairs(FootballRun(spark, source_dir, **kept).raw_events)
 
 
+def playmaker_ranks(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> DataFrame:
+    """Players ranked by whom they set up: an assist counts for more if its scorer is important as well."""
+    run = FootballRun(spark, source_dir, **kept)
+    return analytics.playmaker_ranks(analytics.assist_pairs(run.raw_events), run.store)
+
+
 def shot_conversion_by_player(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> DataFrame:
     return analytics.shot_conversion_by_player(FootballRun(spark, source_dir, **kept).raw_events)
 
@@ -378,6 +387,17 @@ def late_events(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> D
     return analytics.late_events(run.raw_events, run.games, days=2)
 
 
+def goal_build_ups(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> DataFrame:
+    """Event sequences that come before goals more often than before missed shots."""
+    run = FootballRun(spark, source_dir, **kept)
+    return build_ups.goal_patterns(run.store.save(build_ups.shot_build_ups(run.raw_events), "shot_build_ups"))
+
+
+def team_strengths(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> DataFrame:
+    """Attack and defence of every team and the home advantage of its league, from recorded scores."""
+    return strengths.team_strengths(FootballRun(spark, source_dir, **kept).games)
+
+
 # Questions answered from the summary.
 
 
@@ -580,6 +600,12 @@ def stream_late_arrivals(spark: SparkSession, source_dir: str, **kept: Unpack[Ke
     return stream_jobs.late_arrivals(source_feed(spark, source_dir), run.games, run.store, days=2)
 
 
+def stream_final_scores(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> DataFrame:
+    """The final score of each game that has gone quiet; later rows of these games are kept apart."""
+    run = FootballRun(spark, source_dir, **kept)
+    return FinalScores(run.store).run(source_feed(spark, source_dir))
+
+
 # Iterated matching, ambiguity clusters, approximate aggregates and models.
 
 

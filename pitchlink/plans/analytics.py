@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from pitchlink.functions.text import ratio
 from pitchlink.operators.dedupe import latest_by_key
+from pitchlink.operators.ranks import node_ranks
 from pitchlink.operators.stats import top_k_with_ties
+from pitchlink.sources.store import TableStore
 
 
 def codes_for(event_codes: DataFrame, field: str, code_alias: str, label_alias: str) -> DataFrame:
@@ -61,6 +63,19 @@ def assist_pairs(events: DataFrame) -> DataFrame:
     )
 
 
+def playmaker_ranks(pairs: DataFrame, store: TableStore) -> DataFrame:
+    """``player, score, assists``: players ranked by whom they set up.
+
+    ``pairs`` is the result of :func:`assist_pairs`. A scorer's importance goes to the assisters by their
+    share of the goals. Players who set up themselves are left out.
+    """
+    pairs = store.save(pairs.where("assister != scorer"), "assists")
+    scores = node_ranks(pairs, "scorer", "assister", "goals", store)
+    assists = pairs.groupBy(F.col("assister").alias("node")).agg(F.sum("goals").alias("assists"))
+    ranked = scores.join(assists, "node", "left").fillna(0, ["assists"])
+    return ranked.select(F.col("node").alias("player"), "score", "assists")
+
+
 def shot_conversion_by_player(events: DataFrame, attempt_type: int = 1) -> DataFrame:
     """Attempts, goals and conversion per player over attempt events."""
     return (
