@@ -196,3 +196,13 @@ def contamination(docs: DataFrame) -> DataFrame:
         .withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
         .drop("found")
     )
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """Keep the documents that are not contaminated, with all their columns unchanged, whatever their names.
+
+    Null, empty and repeated texts are kept like any other without a passage.
+    """
+    whole = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), docs[text].alias("text"))
+    found = contamination(find_benchmark_passages(spark, whole, benchmark))
+    return found.where(~F.col("contaminated")).select("doc.*")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlink.llm.words import Words, bounded_sample, count_words, letters_and_digits, slices, split_words, sum_by_text
@@ -21,7 +21,7 @@ from pitchlink.llm.words import Words, bounded_sample, count_words, letters_and_
 UNDETERMINED = "und"
 #: Labelled documents that a model learns from, at most.
 TRAINING_DOCUMENTS = 10_000
-#: Words that a model keeps, the most frequent first.
+#: Words that a model keeps, the most frequent ones of each language and as many of every language.
 VOCABULARY = 60_000
 LONGEST_GRAM = 5
 SMOOTHING = 0.5
@@ -99,7 +99,9 @@ def fit_language_model(
         return None
     # The sample's size is bounded, so it may be sent to every executor instead of moving texts.
     sample = labelled.join(F.broadcast(chosen.select("key").distinct()), "key", "left_semi")
-    counts = count_words(sample, _split, ["lang"]).orderBy(F.desc("n"), "word", "lang").limit(VOCABULARY).collect()
+    most_frequent = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    counted = count_words(sample, _split, ["lang"]).withColumn("place", most_frequent)
+    counts = counted.where(F.col("place") <= max(1, VOCABULARY // len(prior))).select("lang", "word", "n").collect()
 
     languages = sorted(prior)
     column = {name: i for i, name in enumerate(languages)}
@@ -136,15 +138,21 @@ def identify_language(docs: DataFrame, text: Column, model: LanguageModel | None
     def predict(texts: pa.Array) -> pa.Array:
         return shared.value.predict(texts)
 
-    return predict(text)
+    # Spark would repeat a deterministic function in a filter on its result and where the result is used.
+    return predict.asNondeterministic()(text)
 
 
 def keep_identified(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """Drop the documents whose language cannot be told: null texts and texts without a letter.
+    """Drop the documents whose language cannot be told, null texts and texts without a letter, and fill in
+    the language where ``lang`` is null.
 
-    All columns stay. Where no row has a language to learn from, texts with a letter are kept.
+    All other columns stay as they are. Where no row has a language to learn from, texts with a letter are
+    kept and ``lang`` stays null.
     """
     model = fit_language_model(docs, key, text, lang)
     if model is None:
         return docs.where(docs[text].rlike(r"\p{L}"))
-    return docs.where(identify_language(docs, docs[text], model)["lang"] != UNDETERMINED)
+    whole = F.struct(*(docs[c] for c in docs.columns)).alias("doc")
+    told = docs.select(whole, identify_language(docs, docs[text], model)["lang"].alias("told")).where(F.col("told") != UNDETERMINED)
+    filled = {lang: F.coalesce(F.col("doc")[lang], "told")}
+    return told.select(*(filled.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))

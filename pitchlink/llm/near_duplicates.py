@@ -261,6 +261,10 @@ def group_near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "tex
     always in one group; null, empty and wordless texts are all equal. Groups are closed: texts that
     are each similar to a third one share its group. Rows may repeat and may have any other columns.
 
+    Two similar texts are found if they share a sketch. Those that have four fifths of their five-word runs
+    in common nearly always do. Scattered edits break five runs each, so of long texts with every tenth
+    word edited about 6% share none, and near the limit of ``SIMILARITY`` half of them.
+
     Each text is first aligned with one other that shares a sketch. All other pairs that share one are
     then compared where they could still join two groups, so a large group of copies costs about one
     alignment per text.

@@ -37,3 +37,15 @@ def test_empty_table(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, str(tmp_path))
     assert docs.count() == 0
+
+
+def test_columns_that_stages_might_use_themselves_come_through(spark, tmp_path):
+    spark.createDataFrame([("q", "none of these words")], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    names = ["found", "n_words", "items", "n_hit", "contaminated", "doc", "told", "row", "sketch", "place"]
+    texts = ["the cat sat on the mat", "le chat dort sur le lit", "the dog sat on the cat", "le chien dort sur le chat"]
+    rows = [(i, text, lang, *range(len(names))) for i, (text, lang) in enumerate(zip(texts, ["en", "fr", None, None]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, " + ", ".join(f"{n} int" for n in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    expected = [(*row[:2], lang, *row[3:]) for row, lang in zip(rows, ["en", "fr", "en", "fr"])]
+    assert sorted(map(tuple, docs.collect())) == expected

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from pitchlink.llm import language_id
 from pitchlink.llm.language_id import fit_language_model, identify_language, keep_identified
 from tests.llm.odd_documents import no_documents, odd_documents
 
@@ -26,11 +27,22 @@ def test_unseen_words_fall_back_to_their_characters(spark):
     assert told[:5] == ["en", "de", "und", "und", "und"] and told[5] in ("de", "en")
 
 
+def test_rare_language_keeps_its_words(spark, monkeypatch):
+    """Many documents of one language leave room for the words of another with only two."""
+    monkeypatch.setattr(language_id, "VOCABULARY", 100)
+    common = [(i, " ".join(f"w{(i * 7 + k) % 90}" for k in range(40)), "en") for i in range(60)]
+    rare = [(100, "kata jarang dari bahasa kecil", "id"), (101, "kata lain dari sini", "id")]
+    docs = spark.createDataFrame(common + rare, "k int, text string, lang string")
+    model = fit_language_model(docs, "k", "text", "lang")
+    assert {"jarang", "bahasa", "sini"} <= set(model.words) and len(model.words) <= 100
+
+
 def test_odd_documents(spark):
     docs = odd_documents(spark, ["hello there", "more words", "123"])
     kept = keep_identified(docs)
     assert kept.columns == docs.columns
     dropped = {r["doc_id"] for r in docs.select("doc_id").collect()} - {r["doc_id"] for r in kept.collect()}
     assert dropped == {2, 3, 4, 5, 8}
+    assert kept.where("lang IS NULL").count() == 0 < docs.where("lang IS NULL").count()
     assert keep_identified(no_documents(spark)).count() == 0
     assert keep_identified(docs.withColumn("lang", F.lit(None).cast("string"))).count() == kept.count()
