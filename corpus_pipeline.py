@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, source_dir)`` and returns a DataFrame that is stored before the next
 stage reads it, so a lost executor repeats one stage at most.
+
+``docs`` needs the columns ``doc_id``, ``text`` and ``lang``; any others come through unchanged, but for
+``n_chars``, which follows the text. Null, empty and letterless texts go in the first stage, repeated rows
+in the second, and an empty table passes through all of them.
 """
 
 from __future__ import annotations
@@ -9,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlink.llm.decontamination import contamination, find_benchmark_passages
+from pitchlink.llm.decontamination import drop_contaminated
 from pitchlink.llm.language_id import keep_identified
 from pitchlink.llm.near_duplicates import drop_near_duplicates
 from pitchlink.llm.packing import pack_documents
@@ -18,7 +22,7 @@ from pitchlink.sources.store import TableStore
 
 
 def identified_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told."""
+    """Drop documents whose language cannot be told, and fill in missing languages."""
     return keep_identified(docs)
 
 
@@ -30,14 +34,15 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more occurs in benchmark items."""
     benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet")
-    found = contamination(find_benchmark_passages(spark, docs, benchmark))
-    return found.where(~F.col("contaminated")).select(docs.columns)
+    return drop_contaminated(spark, docs, benchmark)
 
 
 def redacted_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace secrets in the texts; every document stays."""
-    n_chars = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-    return redact_secrets(docs).withColumn("n_chars", n_chars).select(docs.columns)
+    clean = redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return clean
+    return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
