@@ -304,6 +304,11 @@ def player_lookup(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) ->
     return reports.player_lookup(FootballRun(spark, source_dir, **kept).summary)
 
 
+def wingers(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> DataFrame:
+    """Goals and games of the linked players on either wing."""
+    return reports.players_at(FootballRun(spark, source_dir, **kept).summary, ["LW", "RW"])
+
+
 def unmatched_players(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> DataFrame:
     return reports.order_unmatched_players(FootballRun(spark, source_dir, **kept).unmatched)
 

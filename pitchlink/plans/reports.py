@@ -93,6 +93,12 @@ def player_lookup(summary: DataFrame, names: Sequence[str] | DataFrame | None =
     return picked.select(*summary.columns).orderBy("player", "id")
 
 
+def players_at(summary: DataFrame, positions: Sequence[str]) -> DataFrame:
+    """``player, id, position, sum_goals, num_of_games`` of the rows at any of the ``positions``."""
+    listed = summary.where(F.col("position").isin(*positions))
+    return listed.select("player", "id", "position", "sum_goals", "num_of_games")
+
+
 def order_unmatched_players(unmatched: DataFrame) -> DataFrame:
     """Most recent first, then most goals first."""
     return unmatched.orderBy(F.desc("max_date"), F.desc("sum_goals"))

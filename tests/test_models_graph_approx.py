@@ -15,6 +15,7 @@ from pitchlink.operators.graph import bipartite_components, component_sizes
 from pitchlink.operators.learn import least_squares
 from pitchlink.plans import audits, linkage, scoring
 from pitchlink.plans.football import FootballRun
+from pitchlink.sources.schemas import RATINGS
 from pitchlink.sources.store import TableStore
 
 
@@ -39,7 +40,12 @@ def test_least_squares_matches_numpy_including_singular(spark):
 def test_rating_regression_job(spark, data_dir):
     out = jobs.goals_rating_regression(spark, f"{data_dir}/sf0.1").collect()
     assert [r["term"] for r in out][:2] == ["intercept", "crossing"] and len(out) == 35
-    assert len({r["n"] for r in out}) == 1 and out[0]["n"] > 0
+    summary = FootballRun(spark, f"{data_dir}/sf0.1").summary.where("num_of_games > 10").toPandas()
+    rows = summary.dropna(subset=RATINGS)
+    design = np.column_stack([np.ones(len(rows)), rows[list(RATINGS)].to_numpy(float)])
+    want = np.linalg.lstsq(design, (rows["sum_goals"] / rows["num_of_games"]).to_numpy(float), rcond=None)[0]
+    assert {r["n"] for r in out} == {len(rows)}
+    assert np.allclose([r["coefficient"] for r in out], want, atol=1e-6)
 
 
 def test_long_chain_takes_few_steps(spark):

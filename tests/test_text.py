@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from itertools import zip_longest
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from pitchlink.functions.text import accent_fold_table, normalize, strip_name_noise
-from pitchlink.plans.prepare import prepare_events, prepare_roster
+from pitchlink.plans.prepare import custom_name_keys, prepare_events, prepare_roster
 
 ROSTER_NAMES = [
     ("José Peña", "jose pena", "pena"),
@@ -109,3 +110,14 @@ def test_money_text_to_whole_euros(spark):
     df = spark.createDataFrame([(t,) for t, _ in cases], "t string")
     got = [r["e"] for r in df.select(money_eur("t").alias("e")).collect()]
     assert got == [want for _, want in cases]
+
+
+def test_user_written_step_squeezes_spaces(spark):
+    @F.pandas_udf("string")
+    def squeeze(names: pd.Series) -> pd.Series:
+        return names.str.split().str.join(" ")
+
+    # Made-up names with the spaces that typing leaves.
+    roster = spark.createDataFrame([(1, "  Ána   Lopes "), (2, None), (3, " ")], "id long, name string")
+    keys = {r["id"]: r["name_key"] for r in custom_name_keys(roster, squeeze).collect()}
+    assert keys == {1: "ana lopes", 2: None, 3: ""}
