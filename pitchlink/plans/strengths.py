@@ -34,8 +34,9 @@ def fit_strengths(home: np.ndarray, away: np.ndarray, games: np.ndarray, scored:
         expected = exposure * np.exp(design @ x)
         slope = design.T @ (goals - expected) - x
         step = np.linalg.solve(design.T @ (expected[:, None] * design) + np.eye(size), slope)
-        if np.abs(step).max() < 1e-12:
-            return x
+        # Newton's error is squared by each step, so after one this small only rounding is left.
+        if not np.abs(step).max() > 1e-8:
+            return x + step
         length = 1.0
         while value(x + length * step) < value(x) and length > 1e-9:
             length /= 2
