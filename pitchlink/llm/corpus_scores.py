@@ -3,7 +3,8 @@
 The attention model predicts each word from the text before it in two ways, and their probabilities
 are mixed. It spells the word out in subwords, which covers any word. Or it predicts only the class of
 the first subword, and the word follows by its frequency among the training corpus's words of that
-class, which knows even rare words by heart. Plain smoothed frequencies give a base to compare with.
+class, which knows even rare words by heart. A spelled word is charged for ending where it does, so the
+probabilities of all words that can come next, and of the text's end, add up to one. Plain smoothed frequencies give a base to compare with.
 """
 
 from __future__ import annotations
@@ -58,35 +59,42 @@ def score_corpus(
 
     frequent = dict(words.where(F.col("n") * FREQUENT >= n_words).collect())
     model = fit_attention_model(learned, words, n_texts, tokenizer=path)
-    shared = spark.sparkContext.broadcast((frequent, model))
+    with np.errstate(divide="ignore"):  # the end of a text never goes on with a word
+        begins, goes_on = np.log10(model.begins), np.log10(1 - model.begins)
+    shared = spark.sparkContext.broadcast((frequent, model, begins, goes_on))
 
     def score(found: pa.Array) -> pa.Array:
-        counts, attention = shared.value
+        counts, attention, begins, goes_on = shared.value
+        word_share = np.log10(np.maximum(attention.begin_share(np.arange(attention.end)), 1e-30))
         columns: list[list] = [[], [], [], []]
         rare_words: list[pa.Array] = []
         for part in slices(found):
             split = split_lowered(part)
             n = np.array([counts.get(word, 0) for word in split.distinct.to_pylist()] or [0])[split.codes]
             ids, ends = subword_encoder(path).encode(split)
-            by_id = attention.log_probabilities(ids, ends[split.offsets]) / np.log(10)
+            by_id, fresh = (logs / np.log(10) for logs in attention.log_probabilities(ids, ends[split.offsets]))
             # Each text has one more entry in by_id than ids, for its end.
             begin = ends[:-1] + split.owners
             at_end = ends[split.offsets[1:]] + np.arange(len(part))
             spelled, each = np.full(len(n), DROPPED), np.full(len(n), -np.log10(max(n_tokens, 1)))
-            has_ids = np.flatnonzero(np.diff(ends))
-            sums = np.concatenate([[0.0], np.cumsum(by_id)])
-            spelled[has_ids] = sums[(begin + np.diff(ends))[has_ids]] - sums[begin[has_ids]]
-            first = ids[ends[:-1][has_ids]]
-            of_class = by_id[begin[has_ids]] - attention.log_share[first] / np.log(10)
+            lengths = np.diff(ends)
+            has_ids = np.flatnonzero(lengths)
+            start, first = begin[has_ids], ids[ends[:-1][has_ids]]
+            # The first id begins a word, the others go on with it, and after them another one begins.
+            sums = np.concatenate([[0.0], np.cumsum(np.delete(by_id, at_end) + goes_on[ids])])
+            spelled[has_ids] = sums[ends[1:][has_ids]] - sums[ends[:-1][has_ids]] - goes_on[first] + begins[first]
+            spelled[has_ids] += fresh[start + lengths[has_ids]] - fresh[start]
+            kind = attention.classes[first]
+            of_class = by_id[start] - attention.log_share[first] / np.log(10) + word_share[kind] - fresh[start]
             # Log10 probability of one occurrence of a word among those that begin alike.
-            each[has_ids] = of_class - np.log10(np.maximum(attention.class_words[attention.classes[first]], 1))
+            each[has_ids] = of_class - np.log10(np.maximum(attention.class_words[kind], 1))
             common = n > 0
             logs = np.where(common, mixed(n, each, spelled), 0.0)
             columns[0] += (split.counts + 1).tolist()
             columns[1] += (sum_by_text(common, split.offsets).astype(np.int64) + (n_texts > 0)).tolist()
             base = np.where(common, np.log10((n + ADDED) / smoothed), 0.0)
             columns[2] += (sum_by_text(base, split.offsets) + np.log10((n_texts + ADDED) / smoothed)).tolist()
-            columns[3] += (sum_by_text(logs, split.offsets) + by_id[at_end]).tolist()
+            columns[3] += (sum_by_text(logs, split.offsets) + by_id[at_end] - fresh[at_end]).tolist()
             rare = np.flatnonzero(~common)
             words = pa.StructArray.from_arrays(
                 [
