@@ -1,8 +1,9 @@
 """Group near-duplicate texts by order MinHash and banded alignment.
 
-Texts are sequences of words. A sketch takes the few five-word runs with the smallest hashes and
-keeps them in the order of the text, so two texts share it when they agree on those runs and on
-their order, which follows edit similarity rather than overlap alone. Repeated runs are told apart
+Texts are sequences of words. A sketch takes the two word runs with the smallest hashes and keeps them
+in the order of the text, so two texts share it when they agree on those runs and on their order, which
+follows edit similarity rather than overlap alone. Some sketches take runs of five words and others of
+three, of which more survive scattered edits; a short text has so few that one run makes a sketch. Repeated runs are told apart
 by the number of their occurrence. Texts that share any of several sketches are candidates, and an
 alignment of their words, limited to the band that the required similarity allows, decides.
 """
@@ -22,11 +23,16 @@ from pitchlink.llm.words import Words, letters_and_digits, ragged_take, slices,
 from pitchlink.operators.components import connected_components
 from pitchlink.sources.store import TableStore
 
-RUN_WORDS = 5
 #: Texts are near duplicates if at most one word in five has to be edited to make them equal.
 SIMILARITY = 0.8
-#: Sketches per text. Two texts that share half of their word runs miss all of them once in 300 times.
-SKETCHES = 20
+#: Words in the runs of each sketch.
+RUN_WORDS = (5,) * 4 + (3,) * 18
+SKETCHES = len(RUN_WORDS)
+#: Texts with fewer words than this have one run in the sketch. The limits differ, so that two similar texts
+#: of different lengths are on the same side of most of them.
+ONE_RUN = np.random.default_rng(0).permutation(np.geomspace(24, 64, SKETCHES).astype(np.int64))
+#: Shorter texts must be equal to be similar.
+SHORTEST = 5
 #: Words of the texts that are compared with each other in one piece, about.
 BLOCK_WORDS = 200_000
 #: Size of the bitmap that keeps texts without any candidate from being moved.
@@ -45,17 +51,17 @@ def _split(texts: pa.Array) -> Words:
     return split_words(letters_and_digits(texts))
 
 
-def _runs(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the word run at each place that has room for one, and where each text's runs begin.
+def _runs(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the run of ``size`` words at each place that has room for one, and where each text's runs begin.
 
     Runs are labelled with their occurrence in the text. A text shorter than a run has none.
     """
-    counts = np.maximum(np.diff(offsets) - RUN_WORDS + 1, 0)
+    counts = np.maximum(np.diff(offsets) - size + 1, 0)
     first = np.concatenate([[0], np.cumsum(counts)])
     owners = np.repeat(np.arange(len(counts)), counts)
     at = np.arange(first[-1]) - first[owners] + offsets[owners]
     runs = np.zeros(len(at), np.uint64)
-    for step in range(RUN_WORDS):
+    for step in range(size):
         runs = _mix(runs + words[at + step])
     marked = runs ^ _mix(owners.astype(np.uint64))
     order = np.argsort(marked, kind="stable")
@@ -67,37 +73,50 @@ def _runs(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return _mix(runs + occurrence), first
 
 
+def _smallest_runs(runs: np.ndarray, first: np.ndarray, texts: np.ndarray, k: int, many: int) -> list[np.ndarray]:
+    """Places of the ``many`` runs of each text that come first in the ``k``-th order of hashes."""
+    bits = np.uint64(max(24, int(len(runs)).bit_length()))
+    largest = np.iinfo(np.uint64).max
+    marked = np.full(len(runs) + 1, largest)  # so that the last span may end at the end
+    marked[:-1] = (_mix(runs + SEEDS[k]) >> bits << bits) | np.arange(len(runs), dtype=np.uint64)
+    spans = np.column_stack([first[texts], first[texts + 1]]).ravel()
+    found = []
+    for _ in range(many if len(texts) else 0):
+        least = np.minimum.reduceat(marked, spans)[::2] & ((np.uint64(1) << bits) - np.uint64(1))
+        found.append(least.astype(np.int64))
+        marked[found[-1]] = largest
+    return found or [np.zeros(0, np.int64)] * many
+
+
 def sketch_texts(texts: pa.Array) -> pa.Array:
     """Word count, fingerprint of the word sequence and order MinHash sketches of each text.
 
-    Each sketch holds two runs. Texts with fewer than two have no sketches; only equal texts match them.
+    Texts with fewer than ``SHORTEST`` words have no sketches; only equal texts match them.
     """
     out = []
     for part in slices(texts):
         split = _split(part)
         hashes = pd.util.hash_array(np.array(split.distinct.to_pylist() or [""], dtype=object), categorize=False)
-        words, offsets = hashes[split.codes], split.offsets
-        runs, first = _runs(words, offsets)
-        full = np.flatnonzero(np.diff(first) >= 2)
-        found = np.zeros((len(full), SKETCHES), np.int64)
-        places = np.uint64(max(24, int(len(runs)).bit_length()))
-        at = np.arange(len(runs), dtype=np.uint64)
-        spans = np.column_stack([first[full], first[full + 1]]).ravel()
-        padded = np.full(len(runs) + 1, np.iinfo(np.uint64).max)  # so that the last span may end at the end
-        for k in range(SKETCHES if len(full) else 0):
-            padded[:-1] = (_mix(runs + SEEDS[k]) >> places << places) | at
-            one = np.minimum.reduceat(padded, spans)[::2] & ((np.uint64(1) << places) - np.uint64(1))
-            padded[one.astype(np.int64)] = np.iinfo(np.uint64).max
-            two = np.minimum.reduceat(padded, spans)[::2] & ((np.uint64(1) << places) - np.uint64(1))
-            early, late = runs[np.minimum(one, two).astype(np.int64)], runs[np.maximum(one, two).astype(np.int64)]
-            found[:, k] = _mix(_mix(early + np.uint64(k)) + late).view(np.int64)
-        rows: list[list[int]] = [[] for _ in range(len(part))]
-        for text, row in zip(full.tolist(), found.tolist()):
-            rows[text] = row
-        for i, row in enumerate(rows):
-            own = words[offsets[i] : offsets[i + 1]]
-            fingerprint = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
-            out.append({"words": len(own), "fingerprint": fingerprint, "sketches": row})
+        words, offsets, counts = hashes[split.codes], split.offsets, split.counts
+        by_size = {size: _runs(words, offsets, size) for size in set(RUN_WORDS)}
+        # The runs of short texts once more by themselves, as most sketches look at them alone.
+        brief = np.flatnonzero((counts >= SHORTEST) & (counts < ONE_RUN.max()))
+        own, ends = ragged_take(*by_size[min(RUN_WORDS)], brief)
+        bounds = np.append(0, ends)
+        found = np.zeros((len(part), SKETCHES), np.int64)
+        for k, size in enumerate(RUN_WORDS):
+            single = np.flatnonzero(counts[brief] < ONE_RUN[k])
+            (least,) = _smallest_runs(own, bounds, single, k, 1)
+            found[brief[single], k] = _mix(own[least] + SEEDS[k]).view(np.int64)
+            runs, first = by_size[size]
+            double = np.flatnonzero(counts >= ONE_RUN[k])
+            one, two = _smallest_runs(runs, first, double, k, 2)
+            early, late = runs[np.minimum(one, two)], runs[np.maximum(one, two)]
+            found[double, k] = _mix(_mix(early + np.uint64(k)) + late).view(np.int64)
+        for i, row in enumerate(found.tolist()):
+            fingerprint = hashlib.blake2b(words[offsets[i] : offsets[i + 1]].tobytes(), digest_size=16).digest()
+            sketches = row if counts[i] >= SHORTEST else []
+            out.append({"words": int(counts[i]), "fingerprint": fingerprint, "sketches": sketches})
     return pa.array(out, SKETCH_TYPE)
 
 
@@ -262,8 +281,8 @@ def group_near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "tex
     are each similar to a third one share its group. Rows may repeat and may have any other columns.
 
     Two similar texts are found if they share a sketch. Those that have four fifths of their five-word runs
-    in common nearly always do. Scattered edits break five runs each, so of long texts with every tenth
-    word edited about 6% share none, and near the limit of ``SIMILARITY`` half of them.
+    in common nearly always do, and so do nine in ten of those with edits scattered up to the limit of
+    ``SIMILARITY``.
 
     Each text is first aligned with one other that shares a sketch. All other pairs that share one are
     then compared where they could still join two groups, so a large group of copies costs about one

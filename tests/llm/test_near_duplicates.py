@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -40,6 +41,24 @@ def edited(draw, words, edits):
     return words
 
 
+@pytest.mark.parametrize("length", [8, 10, 20, 30, 45, 70, 200, 500])
+def test_similar_texts_share_a_sketch(length):
+    """Scattered edits, each a word changed, added or left out, up to the limit of similarity."""
+    draw = random.Random(length)
+    for edits in {max(1, int(length * share)) for share in (0.05, 0.1, 0.15, 0.2)}:
+        texts = []
+        for pair in range(200):
+            one = [f"w{pair}x{i}" for i in range(length)]
+            two = list(one)
+            for at in sorted(draw.sample(range(length), edits), reverse=True):
+                kind = draw.choice(["changed", "changed", "added", "left out"])
+                two[at : at + (kind != "added")] = [] if kind == "left out" else [f"new{at}"]
+            texts += [" ".join(one), " ".join(two)]
+        sketches = [set(row["sketches"]) for row in near_duplicates.sketch_texts(pa.array(texts)).to_pylist()]
+        found = sum(bool(a & b) for a, b in zip(sketches[::2], sketches[1::2]))
+        assert found >= 0.9 * len(texts) / 2, (edits, found)
+
+
 def test_groups_equal_all_pairs(spark):
     draw = random.Random(5)
     line = "this very common line stands in every one of these texts".split()
