@@ -23,10 +23,6 @@ from pitchlink.llm.words import Words, bounded_sample, count_words, ragged_take,
 
 #: Labelled documents that a model learns from, at most.
 TRAINING_DOCUMENTS = 20_000
-#: Terms of the lexicon, the most telling first.
-TERMS = 500
-#: Word beginnings that are considered for it.
-CANDIDATES = 50_000
 #: Labelled texts that must hold a term, and how much more often toxic ones must hold it.
 SUPPORT, RATIO = 4, 8.0
 SHORTEST_TERM, LONGEST_TERM = 3, 12
@@ -195,16 +191,14 @@ def _lexicon(counts: dict[str, list[int]], toxic: int, clean: int) -> tuple[list
         share, other = (in_toxic + 0.5) / (toxic + 1), (in_clean + 0.5) / (clean + 1)
         if in_toxic >= SUPPORT and share >= RATIO * other:
             scored.append((in_toxic * math.log(share / other), len(term), term, math.log(share / other)))
-    terms: list[str] = []
-    weights: list[float] = []
+    chosen: dict[str, float] = {}
     parts: set[str] = set()  # beginnings of the terms chosen so far
     for _, _, term, weight in sorted(scored, reverse=True):
         begins = {term[:n] for n in range(1, len(term) + 1)}
-        if len(terms) < TERMS and term not in parts and not begins & set(terms):
-            terms.append(term)
-            weights.append(weight)
+        if term not in parts and begins.isdisjoint(chosen):
+            chosen[term] = weight
             parts |= begins
-    return terms, np.array(weights)
+    return list(chosen), np.array(list(chosen.values()))
 
 
 def _logistic(features: np.ndarray, labels: np.ndarray, steps: int = 30, ridge: float = 1e-2) -> np.ndarray:
@@ -242,8 +236,9 @@ def fit_toxicity_model(
     telling = begun.where(
         (F.col("toxic") >= SUPPORT) & (F.col("toxic") * totals["0"] >= RATIO / 2 * F.col("clean") * totals["1"])
     )
-    top = telling.orderBy(F.desc("toxic"), "word").limit(CANDIDATES).collect()
-    terms, weights = _lexicon({r["word"]: [r["toxic"], r["clean"]] for r in top}, totals["1"], totals["0"])
+    # Their number is bounded by the words of the sample.
+    found = {r["word"]: [r["toxic"], r["clean"]] for r in telling.collect()}
+    terms, weights = _lexicon(found, totals["1"], totals["0"])
     model = ToxicityModel(terms, weights)
 
     @F.arrow_udf("boolean")

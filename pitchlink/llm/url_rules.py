@@ -3,21 +3,23 @@
 Each rule is indexed under the rarest of the literal tokens that its pattern requires, counted over
 the urls themselves. A url's own tokens fetch the rules to try, so a url runs regular expressions
 only for rules that share a rare token with it. Everything is a column expression over the scan:
-the table of urls is not shuffled.
+the table of urls is not shuffled. Only a very long list of rules is a table of its own, joined by token.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: The index travels with the query plan, so a rule list has a size limit.
-MAX_RULES = 10_000
+#: Up to this number of rules, the index is part of the query plan. Longer ones are joined.
+PLANNED_RULES = 2_000
+RULE = "tier int, shortness int, rule string, verdict string, regex string"
 
 
 @dataclass(frozen=True)
@@ -76,11 +78,42 @@ def _rarest_tokens(place: Column, urls: DataFrame, rules: Sequence[UrlRule]) ->
     wanted = sorted({token for rule in rules for token in rule.tokens})
     if not wanted:
         return dict.fromkeys(rules, "")
-    held = F.explode(F.array_intersect(_tokens(place), F.array(*map(F.lit, wanted))))
-    counts = dict(urls.select(held.alias("token")).groupBy("token").count().collect())
+    if len(rules) > PLANNED_RULES:
+        listed = _table(urls.sparkSession, [{"token": token} for token in wanted], "token string")
+        held = urls.select(F.explode(_tokens(place)).alias("token")).join(listed, "token", "left_semi")
+    else:
+        known = F.array_intersect(_tokens(place), F.array(*map(F.lit, wanted)))
+        held = urls.select(F.explode(known).alias("token"))
+    counts = dict(held.groupBy("token").count().collect())
     return {rule: min(rule.tokens, key=lambda t: (counts.get(t, 0), t), default="") for rule in rules}
 
 
+def _table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
+
+
+def _match_by_join(urls: DataFrame, parts: Column, ranked: Sequence[tuple[int, UrlRule]], default: str) -> DataFrame:
+    """The work of :func:`match_urls` for any number of rules: each different host and path is matched once."""
+    place = F.concat("parts.host", "parts.path")
+    rows = urls.select(F.struct(*(urls[c] for c in urls.columns if c != "match")).alias("row"), parts.alias("parts"))
+    rarest = _rarest_tokens(place, rows, [rule for _, rule in ranked])
+    index = [
+        {
+            "token": rarest[rule], "tier": tier, "shortness": -len(rule.pattern),
+            "rule": rule.name or rule.pattern, "verdict": rule.action, "regex": rule.regex,
+        }
+        for tier, rule in ranked
+    ]
+    rules = _table(urls.sparkSession, index, f"token string, {RULE}")
+    held = rows.select(place.alias("place")).distinct()
+    held = held.select("place", F.explode(F.array_union(F.array(F.lit("")), _tokens(F.col("place")))).alias("token"))
+    fitting = held.join(rules, "token").where(F.regexp_like("place", F.col("regex")))
+    best = fitting.groupBy("place").agg(F.min(F.struct("tier", "shortness", "rule", "verdict")).alias("best"))
+    verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
+    match = F.struct("parts.host", "parts.path", "best.rule", "best.tier", verdict)
+    return rows.join(best, place == F.col("place"), "left").select("row.*", match.alias("match"))
+
+
 def match_urls(urls: DataFrame, url: str, tiers: Sequence[Sequence[UrlRule]], default: str = "allow") -> DataFrame:
     """Add a struct column ``match`` with ``host``, ``path``, ``rule``, ``tier`` and ``verdict``.
 
@@ -90,10 +123,10 @@ def match_urls(urls: DataFrame, url: str, tiers: Sequence[Sequence[UrlRule]], de
     column already called ``match`` is replaced.
     """
     ranked = [(tier, rule) for tier, rules in enumerate(tiers) for rule in dict.fromkeys(rules)]
-    if len(ranked) > MAX_RULES:
-        raise ValueError(f"{len(ranked)} rules; at most {MAX_RULES} fit into a query plan")
     host, path = url_parts(F.col(url))
     parts = F.struct(host.alias("host"), path.alias("path"))
+    if len(ranked) > PLANNED_RULES:
+        return _match_by_join(urls, parts, ranked, default)
     if not ranked:
         none = {"rule": F.lit(None).cast("string"), "tier": F.lit(None).cast("int"), "verdict": F.lit(default)}
         return urls.withColumn(

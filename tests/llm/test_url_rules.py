@@ -48,3 +48,19 @@ def test_patterns_and_tiers(spark):
 def test_rules_run_only_where_their_rarest_token_stands(spark):
     plan = match_urls(spark.range(1).selectExpr("'http://a.net/' url"), "url", [[host_rule("net/", "block")]])
     assert "Python" not in plan._jdf.queryExecution().toString() and "Exchange" not in plan._jdf.queryExecution().toString()
+
+
+def test_long_rule_lists_are_joined(spark):
+    """Twenty thousand made-up sites, with a few rules on top that also fit some of them."""
+    sites = [UrlRule(f"||site{i}.com/", "block") for i in range(20_000)]
+    few = [host_rule("site7.com/en/", "allow"), host_rule("net/", "block"), UrlRule("*shop*", "block")]
+    urls = ["http://site7.com/en/a", "http://site7.com/de", "http://www.site19999.com/", "http://a.net/", "http://asite5.com/",
+            "http://b.org/myshops", "http://b.org/", None, "http://b.org/"]
+    table = spark.createDataFrame([(u, "p") for u in urls], "url string, place string")
+    found = match_urls(table, "url", [few, sites])
+    assert "Python" not in found._jdf.queryExecution().toString()
+    kept = [(r["url"], r["place"], *r["match"]) for r in found.collect()]
+    shorter = match_urls(table, "url", [few, [sites[i] for i in (5, 7, 19_999)]])
+    expected = [(r["url"], r["place"], *r["match"]) for r in shorter.collect()]
+    assert sorted(kept, key=str) == sorted(expected, key=str)
+    assert sorted(r[-1] for r in kept) == ["allow"] * 5 + ["block"] * 4
