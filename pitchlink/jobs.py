@@ -25,9 +25,12 @@ from pitchlink.operators.merge import KeyedTable
 from pitchlink.operators.sketches import approx_distinct_by, approx_median_by, top_by_sum
 from pitchlink.plans import (
     analytics,
+    appearances,
     audits,
     build_ups,
     chances,
+    forecast,
+    league_tables as tables,
     linkage,
     near_names,
     prepare,
@@ -36,6 +39,7 @@ from pitchlink.plans import (
     reports,
     scoring,
     seasons,
+    shared_names as names,
     streaks,
     strengths,
     transfers,
@@ -392,6 +396,19 @@ def late_events(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> D
     return analytics.late_events(run.raw_events, run.games, days=2)
 
 
+def league_tables(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> DataFrame:
+    """The table of every league and season after each of its match days."""
+    return tables.league_tables(FootballRun(spark, source_dir, **kept).games)
+
+
+def player_appearances(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> DataFrame:
+    """Minutes on the pitch and goals per player and game; also stores goals per 90 minutes per player."""
+    run = FootballRun(spark, source_dir, **kept)
+    found = run.store.save(appearances.player_appearances(run.raw_events), "player_appearances")
+    run.store.save(appearances.scoring_per_90(found), "scoring_per_90")
+    return found
+
+
 def goal_build_ups(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> DataFrame:
     """Event sequences that come before goals more often than before missed shots."""
     run = FootballRun(spark, source_dir, **kept)
@@ -478,6 +495,19 @@ def link_round_counts(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]
     return audits.link_round_counts(spark, FootballRun(spark, source_dir, **kept).links)
 
 
+def link_quality_by_round(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> DataFrame:
+    """Precision and recall of each linkage round against the reviewed pairs."""
+    run = FootballRun(spark, source_dir, **kept)
+    return audits.link_quality_by_round(spark, run.links, scoring.latest_labels(run.read("link_labels")))
+
+
+def shared_names(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> DataFrame:
+    """Event names that were with several teams on one day, and so stand for several people."""
+    run = FootballRun(spark, source_dir, **kept)
+    spells = run.store.save(names.team_spells(run.prepared_events, run.games), "team_spells")
+    return names.shared_names(spells, run.links)
+
+
 def link_conflicts(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> DataFrame:
     return audits.link_conflicts(FootballRun(spark, source_dir, **kept).links)
 
@@ -674,6 +704,16 @@ def expected_goals(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -
     return scored
 
 
+def goal_forecast(spark: SparkSession, source_dir: str, season: int = 2017, **kept: Unpack[Kept]) -> DataFrame:
+    """The goals each player listed in ``season`` may score then, from what was known before it; stored."""
+    run = FootballRun(spark, source_dir, **kept)
+    snapshots = run.read("roster_snapshots").where(F.col("season") <= season)
+    earlier = seasons.season_totals(run.prepared_events, run.games.where(F.col("season") < season))
+    profiles = forecast.season_profiles(snapshots, seasons.season_summary(earlier, snapshots))
+    profiles = run.store.save(profiles, f"season_profiles_{season}")
+    return run.store.save(forecast.goal_forecast(profiles, season), f"goal_forecast_{season}")
+
+
 def goals_rating_regression(spark: SparkSession, source_dir: str, **kept: Unpack[Kept]) -> DataFrame:
     """Least-squares coefficients of goals per game on the 34 ratings."""
     return scoring.goals_rating_regression(spark, FootballRun(spark, source_dir, **kept).summary)

@@ -182,6 +182,34 @@ def link_round_counts(spark: SparkSession, links: DataFrame, rounds: tuple[int,
     )
 
 
+def link_quality_by_round(spark: SparkSession, links: DataFrame, verdicts: DataFrame, rounds: tuple[int, ...] = (1, 2, 3, 4)) -> DataFrame:
+    """How far each round's links agree with reviews, and the share of true pairs found by its end.
+
+    ``verdicts`` has one ``is_match`` per reviewed ``(player, id)``. A round without links shows zeros.
+    """
+    true = F.count_if(F.col("is_match") == 1)
+    counts = links.join(verdicts, ["player", "id"], "left").groupBy("round").agg(
+        F.count(F.lit(1)).alias("n_links"), F.count("is_match").alias("n_reviewed"), true.alias("n_true")
+    )
+    all_true = verdicts.agg(true).first()[0]
+    later = F.explode(F.sequence("round", F.lit(max(rounds)))).alias("round")
+    found = counts.select(later, "n_true").groupBy("round").agg(F.sum("n_true").alias("found"))
+    all_rounds = spark.createDataFrame([(r,) for r in rounds], "round int")
+    return (
+        all_rounds.join(counts, "round", "left")
+        .join(found, "round", "left")
+        .fillna(0, ["n_links", "n_reviewed", "n_true", "found"])
+        .select(
+            "round",
+            "n_links",
+            "n_reviewed",
+            "n_true",
+            F.try_divide("n_true", "n_reviewed").alias("precision"),
+            F.try_divide(F.col("found"), F.lit(all_true)).alias("recall"),
+        )
+    )
+
+
 def link_conflicts(links: DataFrame) -> DataFrame:
     """Players with several links and ids with several links, with their rounds ascending."""
 
