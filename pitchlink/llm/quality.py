@@ -48,6 +48,16 @@ def shape(texts: pa.Array) -> np.ndarray:
     return np.concatenate(rows)
 
 
+def visible_text(html: Column) -> Column:
+    """The words of a page's article, or of the whole page if it has none: no tags, scripts, styles or comments."""
+    shown = F.regexp_replace(html, r"(?is)<!--.*?-->|<(script|style|head|nav)\b.*?</\1\s*>", " ")
+    article = F.regexp_extract(shown, r"(?is)<article\b[^>]*>(.*)</article\s*>", 1)
+    text = F.regexp_replace(F.when(article != "", article).otherwise(shown), r"<[^>]*>", " ")
+    for name, mark in (("lt", "<"), ("gt", ">"), ("quot", '"'), ("nbsp", " "), ("amp", "&")):
+        text = F.replace(text, F.lit(f"&{name};"), F.lit(mark))
+    return F.trim(F.regexp_replace(text, r"\s+", " "))
+
+
 def _fit(features: np.ndarray, labels: np.ndarray, steps: int = 40, ridge: float = 1.0) -> np.ndarray:
     """Logistic coefficients by Newton's method, the constant first."""
     x = np.column_stack([np.ones(len(features)), features])

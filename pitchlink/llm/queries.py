@@ -66,16 +66,42 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How likely each document is good text, by its shape and by its source and language there."""
-    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "source", "lang")
-    labels = _table(spark, source_dir, "labels").where(~_in_fold(4, 2))
-    classifier = quality.fit_shape_classifier(docs, labels, "doc_id", "text", "quality")
-    scored = quality.score_quality(spark, docs, classifier, "doc_id", "text", "source", "lang")
+    """How likely each document is good text, by its shape and by its source and language there.
+
+    Learned from three quarters of the reviewed documents; ``held_out`` marks the rest.
+    """
+    scored = _judged_documents(spark, source_dir, _table(spark, source_dir, "labels").where(~_in_fold(4, 2)))
     keep = F.col("score") >= GOOD_SCORE
     held_out = _in_fold(4, 2)
     return scored.select("doc_id", held_out.alias("held_out"), "text_score", "site_score", "score", keep.alias("keep"))
 
 
+def reviewed_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The score of :func:`document_quality`, learned from every reviewed document."""
+    return _judged_documents(spark, source_dir, _table(spark, source_dir, "labels")).select("doc_id", "score")
+
+
+def _judged_documents(spark: SparkSession, source_dir: str, labels: DataFrame) -> DataFrame:
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "source", "lang")
+    classifier = quality.fit_shape_classifier(docs, labels, "doc_id", "text", "quality")
+    return quality.score_quality(spark, docs, classifier, "doc_id", "text", "source", "lang")
+
+
+def page_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each web page is good text, by its shape and by its host and section there.
+
+    The classifier is learned from the reviewed documents. A section is the first folder of a path.
+    """
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    classifier = quality.fit_shape_classifier(docs, _table(spark, source_dir, "labels"), "doc_id", "text", "quality")
+    host, path = url_rules.url_parts(F.col("url"))
+    pages = _table(spark, source_dir, "pages").select(
+        "page_id", quality.visible_text(F.col("html")).alias("text"), host.alias("host"), F.regexp_extract(path, "^/[^/]*/", 0).alias("section")
+    )
+    scored = quality.score_quality(spark, pages, classifier, "page_id", "text", "host", "section")
+    return scored.join(pages.drop("text"), "page_id").select("page_id", "host", "section", "text_score", "site_score", "score")
+
+
 def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     vectors = _table(spark, source_dir, "embeddings")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from pitchlink.llm.quality import FEATURES, fit_shape_classifier, score_quality
+from pitchlink.llm import queries
+from pitchlink.llm.quality import FEATURES, fit_shape_classifier, score_quality, visible_text
 from tests.llm.odd_documents import no_documents, odd_documents
 
 
@@ -32,6 +33,47 @@ def test_sites_with_few_texts_stay_near_the_whole(spark):
     assert scored[0]["text_score"] == scored[200]["text_score"] and scored[0]["score"] < scored[200]["score"]
 
 
+def test_small_sections_stay_near_their_host(spark):
+    good, bad = "plain words in a row", "### $$$ %%% &&&"
+    places = {("poor", "/a/"): [bad] * 200, ("poor", "/b/"): [good], ("fine", "/a/"): [good] * 200, ("fine", "/b/"): [good]}
+    rows = [(f"{site}{part}", text, site, part) for (site, part), texts in places.items() for text in texts]
+    pages = spark.createDataFrame(rows, "url string, text string, host string, section string")
+    coefficients = np.zeros(len(FEATURES) + 1)
+    coefficients[0], coefficients[1] = -3, 6  # share of letters
+    found = {r["url"]: r["site_score"] for r in score_quality(spark, pages, coefficients, "url", "text", "host", "section").collect()}
+    assert abs(found["poor/b/"] - found["poor/a/"]) < abs(found["poor/b/"] - found["fine/b/"])
+
+
+def test_pages_are_judged_by_host_and_section(spark, data_dir):
+    source = f"{data_dir}/sf0.01"
+    rows = queries.page_quality(spark, source).collect()
+    urls = {r["page_id"]: r["url"] for r in spark.read.parquet(f"{source}/pages.parquet").collect()}
+    assert len(rows) == len(urls) and all(0 <= r["score"] <= 1 for r in rows)
+    assert all(f"{r['host']}{r['section']}" in urls[r["page_id"]].lower() for r in rows)
+    assert len({r["site_score"] for r in rows}) <= len({(r["host"], r["section"]) for r in rows})
+
+
+def test_reviewed_quality_ranks_documents(spark, data_dir):
+    source = f"{data_dir}/sf0.01"
+    scores = {r["doc_id"]: r["score"] for r in queries.reviewed_quality(spark, source).collect()}
+    labels = spark.read.parquet(f"{source}/labels.parquet").where("quality is not null").collect()
+    good, bad = ([scores[r["doc_id"]] for r in labels if r["quality"] == q and r["doc_id"] in scores] for q in (1, 0))
+    above = sum((g > b) + (g == b) / 2 for g in good for b in bad)
+    assert above >= 0.85 * len(good) * len(bad) > 0
+
+
+def test_visible_text(spark):
+    pages = {
+        "<head><title>t</title></head><body><nav>menu</nav><article a='1'>One&amp;lt; <b>two</b><script>x</script></article> ad</body>": "One&lt; two",
+        "<p>no<!-- <b> --> article</p>\n<STYLE>p{}</style>": "no article",
+        "plain": "plain",
+        "": "",
+        None: None,
+    }
+    frame = spark.createDataFrame([(html,) for html in pages], "html string")
+    assert [tuple(r) for r in frame.select("html", visible_text(F.col("html"))).collect()] == list(pages.items())
+
+
 def test_odd_documents(spark):
     docs = odd_documents(spark, ["a text", "another"])
     none = fit_shape_classifier(docs, spark.createDataFrame([], "doc_id long, quality int"), "doc_id", "text", "quality")
