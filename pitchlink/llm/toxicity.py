@@ -72,10 +72,13 @@ class LexiconAutomaton:
     """Levenshtein automaton of distance one over a trie of terms.
 
     A state is the set of trie nodes that the letters so far can have reached, each with the number
-    of edits spent. States and their transitions are worked out as words need them; most words leave
-    the lexicon after two or three letters.
+    of edits spent. States are numbered as words reach them, and each keeps its transitions and the terms
+    that end there; most words leave the lexicon after two or three letters.
     """
 
+    #: The number of the state that no term can be reached from.
+    LEFT = 0
+
     def __init__(self, terms: Iterable[str]):
         self.children: list[dict[str, int]] = [{}]
         self.term: list[int] = [-1]
@@ -92,42 +95,56 @@ class LexiconAutomaton:
         for node, below in enumerate(self.children):
             for child in below.values():
                 self.depth[child] = self.depth[node] + 1
-        self.start = self._closed({(0, 0)})
-        self.moves: dict[tuple[frozenset, str], frozenset] = {}
+        self.numbers: dict[frozenset, int] = {}
+        self.states: list[frozenset] = []
+        self.moves: list[dict[str, int]] = []
+        self.exact: list[int] = []
+        self.near: list[int] = []
+        self._number(frozenset())
+        self.start = self._number(self._closed({(0, 0)}))
+
+    def _number(self, state: frozenset) -> int:
+        if state not in self.numbers:
+            self.numbers[state] = len(self.states)
+            self.states.append(state)
+            self.moves.append({})
+            ends = [(self.term[node], node, edits) for node, edits in state if self.term[node] >= 0]
+            self.exact.append(max((term for term, _, edits in ends if not edits), default=-1))
+            long_enough = (term for term, node, edits in ends if edits and self.depth[node] >= SHORTEST_MISSPELLED)
+            self.near.append(min(long_enough, default=-1))
+        return self.numbers[state]
 
     def _closed(self, state: set[tuple[int, int]]) -> frozenset:
         """Add the nodes reached by leaving out a letter of the term, and drop costlier doubles."""
         state |= {(child, 1) for node, edits in state if not edits for child in self.children[node].values()}
         return frozenset((node, edits) for node, edits in state if not edits or (node, 0) not in state)
 
-    def _move(self, state: frozenset, letter: str) -> frozenset:
+    def _move(self, state: int, letter: str) -> int:
         reached: set[tuple[int, int]] = set()
-        for node, edits in state:
+        for node, edits in self.states[state]:
             if letter in self.children[node]:
                 reached.add((self.children[node][letter], edits))
             if not edits:
                 reached.add((node, 1))
                 reached |= {(child, 1) for child in self.children[node].values()}
-        return self._closed(reached)
+        after = self.moves[state][letter] = self._number(self._closed(reached))
+        return after
 
     def match(self, word: str) -> tuple[int, int]:
         """``(term, edits)`` for the longest term the word begins with, else for a term that the
         whole word misspells by one letter, else ``(-1, 0)``."""
         state, exact = self.start, -1
         for letter in word:
-            after = self.moves.get((state, letter))
-            if after is None:
-                after = self.moves[state, letter] = self._move(state, letter)
-            state = after
-            if not state:
+            after = self.moves[state].get(letter)
+            state = self._move(state, letter) if after is None else after
+            if state == self.LEFT:
                 return exact, 0
-            for node, edits in state:
-                if not edits and self.term[node] >= 0:
-                    exact = self.term[node]
+            if self.exact[state] >= 0:
+                exact = self.exact[state]
         if exact >= 0:
             return exact, 0
-        near = [self.term[n] for n, e in state if e and self.term[n] >= 0 and self.depth[n] >= SHORTEST_MISSPELLED]
-        return (min(near), 1) if near else (-1, 0)
+        near = self.near[state]
+        return (near, 1) if near >= 0 else (-1, 0)
 
 
 @dataclass
