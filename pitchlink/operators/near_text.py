@@ -45,5 +45,6 @@ def near_pairs(
         for side, text in ((left, left_text), (right, right_text))
     ]
     apart = F.levenshtein(F.col(left_text), F.col(right_text), edits)
-    met = posted[0].join(posted[1], [*on, form]).withColumn("edits", apart).where(F.col("edits") >= 0)
+    # Forms take many times the room that Spark expects, too much to send one side to every executor.
+    met = posted[0].hint("merge").join(posted[1], [*on, form]).withColumn("edits", apart).where(F.col("edits") >= 0)
     return met.drop(form).distinct()

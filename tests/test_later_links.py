@@ -53,6 +53,13 @@ def test_near_pairs_equal_a_comparison_of_all_pairs(spark):
         assert len(found) == len(set(found)) and set(found) == want
 
 
+def test_forms_of_small_tables_are_not_sent_to_every_executor(spark, capsys):
+    names = spark.range(50).select(F.concat(F.lit("name"), "id").alias("a"), F.lit(1).alias("g"))
+    near_pairs(names, names.withColumnRenamed("a", "b"), ["g"], "a", "b").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_names_of_one_team(spark):
     players = [("peter kowalsky", "A"), ("jan meier", "A"), ("jon meyer", "A"), ("ana lopes", "B"), ("ana lopes", "A"), ("solo", "A")]
     roster = [(1, "p. kovalski", "A"), (2, "j. maier", "A"), (3, "a. lopez", "B"), (4, "sola", "A"), (5, "s. olo", "A"), (6, " ", "A")]
