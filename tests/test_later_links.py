@@ -74,6 +74,14 @@ def test_near_names_of_one_team(spark):
     assert run(linked) == {("peter kowalsky", 1, "A", 2), ("ana lopes", 3, "B", 1), ("jan meier", 2, "A", 1)}
 
 
+def test_near_names_of_a_small_roster_meet_by_shuffle(spark, capsys):
+    people = spark.range(50).select(F.concat(F.lit("ana lopes"), "id").alias("player"), F.lit("A").alias("club"), "id")
+    links = spark.range(5).select(F.lit("ana lopes7").alias("player"), "id")
+    near_names.near_name_links(people, people.withColumnRenamed("player", "name"), links).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "__form" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_near_name_job_equals_a_comparison_of_all_free_names(spark, data_dir, scale):
     run = FootballRun(spark, f"{data_dir}/{scale}")
