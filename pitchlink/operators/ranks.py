@@ -25,6 +25,7 @@ def node_ranks(
     What is dealt out to all alike only scales the scores, so the steps leave it out and the end divides by
     the total. Scores then only rise, by a share that shrinks with ``damping`` in each step, until a round
     of steps adds less than ``tolerance`` of the total. Each round is stored, which cuts its lineage.
+    Steps join by shuffle: sent to every executor, the scores would pass through the driver each time.
     """
     given = edges.groupBy(giver).agg(F.sum(weight).alias("given"))
     shares = edges.join(given, giver).select(
@@ -36,7 +37,7 @@ def node_ranks(
     total = 0.0
     for round_number in count(1):
         for _ in range(STEPS):
-            handed = shares.join(ranks, "node").select(F.col("taker").alias("node"), (F.col("share") * F.col("score")).alias("score"))
+            handed = shares.hint("merge").join(ranks, "node").select(F.col("taker").alias("node"), (F.col("share") * F.col("score")).alias("score"))
             ranks = base.unionByName(handed).groupBy("node").agg(F.sum("score").alias("score"))
         ranks = store.save(ranks, f"ranks_{round_number}")
         before, total = total, ranks.agg(F.sum("score")).first()[0] or 0.0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from pitchlink import jobs
+from pitchlink.operators.ranks import node_ranks
 from pitchlink.plans import analytics
 from pitchlink.plans.football import FootballRun
 from pitchlink.plans.strengths import team_strengths
@@ -45,6 +46,19 @@ def test_playmakers_in_a_circle_and_without_pairs(spark):
     assert analytics.playmaker_ranks(frame.where("false"), TableStore.for_run(spark)).count() == 0
 
 
+def test_rank_steps_do_not_send_scores_to_every_executor(spark, capsys):
+    class Explained(TableStore):
+        def save(self, df, name, *options):
+            if name.startswith("ranks_"):
+                df.explain()
+            return super().save(df, name, *options)
+
+    edges = spark.range(9).selectExpr("id AS giver", "(id + 1) % 9 AS taker", "1 AS weight")
+    node_ranks(edges, "giver", "taker", "weight", Explained(spark, TableStore.for_run(spark).root), tolerance=0.5)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_strengths_maximise_the_stated_value(spark, data_dir):
     games = FootballRun(spark, f"{data_dir}/sf0.1").games
     rows = team_strengths(games).collect()
