@@ -73,11 +73,15 @@ class KeyedTable:
         numbers = [row[0] for row in batch.select(BUCKET).distinct().collect()]
         return self._stored().where(F.col(BUCKET).isin(numbers))
 
+    @property
+    def _row_key(self) -> list[str]:
+        """The key led by its bucket: rows that lie together by bucket need no further shuffle to be grouped by it."""
+        return [BUCKET, *self.keys]
+
     def _write(self, rows: DataFrame, mode: str = "overwrite") -> None:
-        """Write ``rows`` with each bucket's rows together, so that files follow the buckets."""
+        """Write ``rows``, which lie together by bucket, so that files follow the buckets."""
         (
-            rows.hint("rebalance", BUCKET)
-            .write.mode(mode)
+            rows.write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
             .parquet(self.store.path(self.name))
@@ -94,27 +98,28 @@ class KeyedTable:
         """Keep, per key, the row with the greatest ``order`` among stored and batch rows."""
         batch = self._bucketed(batch)
         if not self.exists():
-            self._write(latest_by_key(batch, self.keys, order))
+            self._write(latest_by_key(batch, self.keys, order).hint("rebalance", BUCKET))
             return
-        self._rewrite(latest_by_key(self._touched(batch).unionByName(batch), self.keys, order))
+        merged = latest_by_key(self._touched(batch).unionByName(batch), self.keys, order)
+        self._rewrite(merged.hint("rebalance", BUCKET))
 
     def replace(self, batch: DataFrame) -> None:
         """Replace the stored rows of every key in ``batch`` (NULL-safe) by the batch rows."""
         batch = self._bucketed(batch)
         if not self.exists():
-            self._write(batch)
+            self._write(batch.hint("rebalance", BUCKET))
             return
         old = self._touched(batch)
         kept = old.join(batch, null_safe_keys(old, batch, self.keys), "left_anti")
-        self._rewrite(kept.unionByName(batch.select(*kept.columns)))
+        self._rewrite(kept.unionByName(batch.select(*kept.columns)).hint("rebalance", BUCKET))
 
     def insert_new(self, batch: DataFrame) -> None:
         """Append the batch rows whose key is not stored yet; no stored row is read in full or rewritten.
 
         Running a batch again appends only what an earlier, broken-off run has not stored.
         """
-        batch = self._bucketed(batch.dropDuplicates(self.keys))
+        batch = self._bucketed(batch)
         if self.exists():
             old = self._touched(batch).select(*self.keys)
             batch = batch.join(old, null_safe_keys(batch, old, self.keys), "left_anti")
-        self._write(batch, "append")
+        self._write(batch.repartition(BUCKET).dropDuplicates(self._row_key), "append")

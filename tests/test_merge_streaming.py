@@ -138,6 +138,17 @@ def test_merge_reads_and_writes_only_touched_buckets(spark):
     assert table.read().where("k = 7").collect()[0]["v"] == 9999 and table.read().count() == 500
 
 
+class Explained(KeyedTable):
+    def _write(self, rows, *options):
+        rows.explain()
+        super()._write(rows, *options)
+
+
+def test_first_rows_are_inserted_with_one_shuffle(spark, capsys):
+    Explained(new_store(spark), "t", ["k"]).insert_new(spark.range(20).selectExpr("id % 9 AS k", "'x' AS v"))
+    assert capsys.readouterr().out.count("Exchange ") == 1
+
+
 def test_insert_appends_without_rewriting(spark):
     table = KeyedTable(new_store(spark), "t", ["k"], buckets=2)
     table.insert_new(spark.range(10).selectExpr("id AS k", "0 AS v"))
