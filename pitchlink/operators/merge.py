@@ -96,12 +96,11 @@ class KeyedTable:
 
     def merge_latest(self, batch: DataFrame, order: str) -> None:
         """Keep, per key, the row with the greatest ``order`` among stored and batch rows."""
-        batch = self._bucketed(batch)
-        if not self.exists():
-            self._write(latest_by_key(batch, self.keys, order).hint("rebalance", BUCKET))
-            return
-        merged = latest_by_key(self._touched(batch).unionByName(batch), self.keys, order)
-        self._rewrite(merged.hint("rebalance", BUCKET))
+        rows = batch = self._bucketed(batch)
+        write = self._write
+        if self.exists():
+            rows, write = self._touched(batch).unionByName(batch), self._rewrite
+        write(latest_by_key(rows.repartition(BUCKET), self._row_key, order))
 
     def replace(self, batch: DataFrame) -> None:
         """Replace the stored rows of every key in ``batch`` (NULL-safe) by the batch rows."""

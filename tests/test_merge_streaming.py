@@ -149,6 +149,11 @@ def test_first_rows_are_inserted_with_one_shuffle(spark, capsys):
     assert capsys.readouterr().out.count("Exchange ") == 1
 
 
+def test_first_rows_are_merged_with_one_shuffle(spark, capsys):
+    Explained(new_store(spark), "t", ["k"]).merge_latest(spark.range(20).selectExpr("id % 9 AS k", "'x' AS v", "id AS at"), "at")
+    assert capsys.readouterr().out.count("Exchange ") == 1
+
+
 def test_insert_appends_without_rewriting(spark):
     table = KeyedTable(new_store(spark), "t", ["k"], buckets=2)
     table.insert_new(spark.range(10).selectExpr("id AS k", "0 AS v"))
