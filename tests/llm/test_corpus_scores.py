@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -83,6 +84,26 @@ def test_what_follows_a_subword_is_counted_in_every_text(spark, monkeypatch):
     assert np.array_equal(whole.classes, sampled.classes) and np.array_equal(whole.following, sampled.following)
 
 
+def test_attention_learns_from_every_text(spark, monkeypatch):
+    """Only texts outside the sample that starts the training repeat their first word."""
+    monkeypatch.setattr(language_model, "TRAINING_TEXTS", 1)
+    fit = lambda texts: language_model.fit_attention_model(texts, count_words(texts, language_model.split_lowered), 60)
+    texts = [f"{w} met a dog and the {w}" for w in ("cat", "bird", "horse", "mouse") for _ in range(15)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string").repartition(3)
+    before = []
+    train_on_all = language_model.train_on_all
+
+    def noted(model, encoded):
+        before.append((replace(model), encoded))
+        train_on_all(model, encoded)
+
+    monkeypatch.setattr(language_model, "train_on_all", noted)
+    after = fit(docs)
+    ids = np.concatenate([np.frombuffer(r["ids"], np.uint16) for r in before[0][1].collect()]).astype(np.int64)
+    start, trained = (log_probabilities(m, ids, np.array([0, len(ids)])).mean() for m in (before[0][0], after))
+    assert trained > start
+
+
 def small_model(end=40):
     random = np.random.default_rng(3)
     table = lambda *shape: random.standard_normal(shape).astype(np.float32)
