@@ -138,19 +138,12 @@ def test_merge_reads_and_writes_only_touched_buckets(spark):
     assert table.read().where("k = 7").collect()[0]["v"] == 9999 and table.read().count() == 500
 
 
-class Explained(KeyedTable):
-    def _write(self, rows, *options):
-        rows.explain()
-        super()._write(rows, *options)
-
-
-def test_first_rows_are_inserted_with_one_shuffle(spark, capsys):
-    Explained(new_store(spark), "t", ["k"]).insert_new(spark.range(20).selectExpr("id % 9 AS k", "'x' AS v"))
-    assert capsys.readouterr().out.count("Exchange ") == 1
-
-
-def test_first_rows_are_merged_with_one_shuffle(spark, capsys):
-    Explained(new_store(spark), "t", ["k"]).merge_latest(spark.range(20).selectExpr("id % 9 AS k", "'x' AS v", "id AS at"), "at")
+@pytest.mark.parametrize("merge", [KeyedTable.insert_new, lambda table, rows: table.merge_latest(rows, "at")])
+def test_first_rows_are_shuffled_once(spark, monkeypatch, capsys, merge):
+    rows = spark.range(20).selectExpr("id % 9 AS k", "'x' AS v", "id AS at")
+    write = type(rows).write.fget
+    monkeypatch.setattr(type(rows), "write", property(lambda df: df.explain() or write(df)))
+    merge(KeyedTable(new_store(spark), "t", ["k"]), rows)
     assert capsys.readouterr().out.count("Exchange ") == 1
 
 
