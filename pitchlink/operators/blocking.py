@@ -8,6 +8,9 @@ before deciding.
 "Exactly one distinct value in the block" is tested as ``min(value) == max(value)``, which Spark
 computes with partial (map-side) aggregation and without a distinct-count expansion, so a block
 holding a large share of the rows is combined before the shuffle.
+
+Blocks and links number in proportion to the rows, and Spark takes joined and grouped tables for smaller
+than they are. So both sides of a join are always shuffled: no list of links is collected on the driver.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ def exclude(df: DataFrame, links: DataFrame | None, col: str) -> DataFrame:
     """Rows of ``df`` whose ``col`` does not occur in ``links`` (an anti-join, NULL-safe on the left)."""
     if links is None:
         return df
-    return df.join(links.select(col), col, "left_anti")
+    return df.join(links.select(col).hint("merge"), col, "left_anti")
 
 
 def single_valued_blocks(
@@ -84,7 +87,7 @@ def one_to_one(
         right_value,
         *right_carry,
     )
-    return lhs.join(rhs, left_keys).select(left_value, right_value, *right_carry)
+    return lhs.join(rhs.hint("merge"), left_keys).select(left_value, right_value, *right_carry)
 
 
 def one_free_left(
@@ -105,7 +108,7 @@ def one_free_left(
     their number is the output size, and each block holds one free left value by construction.
     """
     left_keys, right_keys = list(left_keys), list(right_keys)
-    blocks = single_valued_blocks(left_free, left_keys, left_value).select(*left_keys)
+    blocks = single_valued_blocks(left_free, left_keys, left_value).select(*left_keys).hint("merge")
     lhs = (
         left_all.where(_not_null(left_keys + [left_value]))
         .join(blocks, left_keys, "left_semi")
@@ -123,4 +126,4 @@ def one_free_left(
         .join(blocks, left_keys, "left_semi")
         .distinct()
     )
-    return lhs.join(rhs, left_keys).select(left_value, right_value, *right_carry)
+    return lhs.join(rhs.hint("merge"), left_keys).select(left_value, right_value, *right_carry)

@@ -51,4 +51,4 @@ def near_name_links(players: DataFrame, roster_keys: DataFrame, links: DataFrame
     pairs = near_name_pairs(exclude(players, links, "player"), free_ids, edits)
     one_id = single_valued_blocks(pairs, ["player"], "id")
     one_player = single_valued_blocks(pairs, ["id"], "player", ["club", "edits"])
-    return one_player.join(one_id, ["player", "id"]).select("player", "id", "club", "edits")
+    return one_player.join(one_id.hint("merge"), ["player", "id"]).select("player", "id", "club", "edits")

@@ -15,6 +15,7 @@ from pitchlink.operators.changes import table_changes
 from pitchlink.operators.near_text import near_pairs
 from pitchlink.plans import near_names, scoring
 from pitchlink.plans.football import FootballRun
+from pitchlink.plans.linkage import ROUNDS, match_round
 from pitchlink.plans.seasons import season_summary, season_totals
 from pitchlink.sources.schemas import ROSTER_SNAPSHOTS
 from pitchlink.sources.store import TableStore
@@ -82,6 +83,18 @@ def test_near_names_of_a_small_roster_meet_by_shuffle(spark, capsys):
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
+def test_links_are_never_collected_on_the_driver(spark, capsys):
+    people = spark.range(50).select(F.concat(F.lit("ana lopes"), "id").alias("player"), F.lit("A").alias("club"), "id")
+    roster = people.withColumnRenamed("player", "name").withColumn("last_name", F.col("name"))
+    keys = roster.select(F.col("name").alias("player"), F.col("club").alias("event_team"), "name", "last_name")
+    links = people.select("player", "id").limit(5)
+    near_names.near_name_links(people, roster, links).explain()
+    for rnd in ROUNDS:
+        match_round(keys, roster, rnd, links).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("LeftAnti") >= 2 * (1 + len(ROUNDS)) and "Broadcast" not in plans
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_near_name_job_equals_a_comparison_of_all_free_names(spark, data_dir, scale):
     run = FootballRun(spark, f"{data_dir}/{scale}")
