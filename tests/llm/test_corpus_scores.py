@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchlink.llm import corpus_scores, language_model
 from pitchlink.llm.corpus_scores import score_corpus
-from pitchlink.llm.language_model import CLASSES, CONTEXT_SUBWORDS, WIDTH, WINDOW, AttentionModel
+from pitchlink.llm.language_model import CLASSES, CONTEXT_SUBWORDS, GROUPS, MEMBERS, WIDTH, WINDOW, AttentionModel
 from pitchlink.llm.subwords import default_tokenizer, subword_encoder
 from pitchlink.llm.words import count_words
 from tests.llm.odd_documents import no_documents, odd_documents
@@ -157,6 +157,47 @@ def test_training_learns_to_look_back():
     assert log_probabilities(model, windows[:50, 1:].ravel(), np.arange(51) * WINDOW).mean() > before + 0.5
 
 
+def quiet_model():
+    """Its context says little, so that no score reaches a bound."""
+    model, random = small_model(), np.random.default_rng(5)
+    model.group_output = random.standard_normal((WIDTH, GROUPS)).astype(np.float32)
+    for name in ("query", "key", "value", "output", "group_output"):
+        setattr(model, name, getattr(model, name) * np.float32(0.3))
+    return model
+
+
+def test_an_id_teaches_only_the_group_of_its_class():
+    batch = np.random.default_rng(2).integers(0, MEMBERS, (8, WINDOW + 1))
+    taught = quiet_model().slopes(batch)["output"].any(axis=0)
+    assert taught[:MEMBERS].all() and not taught[MEMBERS:].any()
+
+
+@pytest.mark.parametrize("name", language_model.TRAINED)
+def test_slopes_tell_how_the_loss_changes(name):
+    model, random = quiet_model(), np.random.default_rng(4)
+    texts = random.integers(0, 40, (20, WINDOW - 1))
+    ends = np.full((len(texts), 1), model.end)
+    slope = model.slopes(np.hstack([ends, texts, ends]))[name]
+    length, weights, losses = np.linalg.norm(slope), getattr(model, name), []
+    for step in (0.05, -0.05):
+        setattr(model, name, weights + np.float32(step / length) * slope)
+        losses.append(-log_probabilities(model, texts.ravel(), np.arange(len(texts) + 1) * (WINDOW - 1)).mean())
+    assert (losses[0] - losses[1]) / 0.1 == pytest.approx(length, rel=0.03)
+
+
+def test_beginnings_are_worked_out_where_asked():
+    model, ids, offsets = quiet_model(), np.random.default_rng(6).integers(0, 40, 150), np.array([0, 0, 70, 150])
+    asked = np.arange(153) % 3 == 0
+    logs, begun = model.log_probabilities(ids, offsets)
+    some_logs, some = model.log_probabilities(ids, offsets, asked)
+    assert np.allclose(logs, some_logs) and np.allclose(begun[asked], some[asked]) and (begun < 0).all()
+    share = model.begin_share(np.arange(model.end + 1))
+    follow = [model.log_probabilities(np.append(ids[:5], i), np.array([0, 6]))[0][5] for i in range(40)]
+    last = model.log_probabilities(ids[:5], np.array([0, 5]))[0][5]
+    # Each id of this model has a class of its own and begins a word half the time.
+    assert np.exp(begun[6]) == pytest.approx(np.exp([*follow, last]) @ share[:41], rel=1e-3)
+
+
 def test_held_out_texts_are_likelier_than_by_word_frequencies(spark, data_dir, monkeypatch):
     monkeypatch.setattr(AttentionModel.train, "__defaults__", (language_model.STEPS,))
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").withColumn("training", F.xxhash64("doc_id") % 10 != 0)
